@@ -9,11 +9,16 @@ single report can be recomputed on its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analysis, approximate, dimensions, facts, profiles, quality, reports, serving, summaries
-from reelhouse.session import use_utc
-from reelhouse.sources.inputs import read_input
+from reelhouse.plans import (
+    analysis, approximate, dimensions, facts, profiles, quality, refresh, reports, serving, summaries,
+)
+from reelhouse.session import fresh_dir, use_utc
+from reelhouse.sources.inputs import read_input, read_inputs
+from reelhouse.sources.warehouse import Warehouse
 
 
 class Layers:
@@ -364,3 +369,18 @@ def approx_movie_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_top_tags(Layers(spark, folder).tags)
+
+
+# Whole-warehouse jobs
+
+
+def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
+    """A warehouse in a new folder below the shared root, with its own
+    database names in the session catalog."""
+    return Warehouse(spark, fresh_dir(spark, label), name=f"reelhouse_{uuid.uuid4().hex[:8]}")
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild every stored layer from the inputs; (table, row_count) per table."""
+    use_utc(spark)
+    return refresh.refresh_warehouse(read_inputs(spark, folder), warehouse or new_warehouse(spark))
