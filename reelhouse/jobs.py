@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import (
-    analysis, approximate, dimensions, facts, profiles, quality, refresh, reports, serving, summaries,
+    analysis, approximate, dimensions, facts, profiles, quality, refresh, reports, serving, summaries, trends,
 )
 from reelhouse.session import fresh_dir, use_utc
 from reelhouse.sources.inputs import read_input, read_inputs
@@ -351,6 +351,24 @@ def latest_user_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.latest_user_ratings(Layers(spark, folder).raw("ratings"))
 
 
+def genre_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return trends.genre_rating_dist(layers.ratings, layers.movies)
+
+
+def user_tag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.user_tag_profile(Layers(spark, folder).tags)
+
+
+def movie_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.movie_year_trend(Layers(spark, folder).movie_years)
+
+
+def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return trends.catalog_genre_counts(layers.movies, layers.ratings, layers.tags)
+
+
 # Approximate dashboard figures
 
 

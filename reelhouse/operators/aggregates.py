@@ -14,14 +14,16 @@ def _items_text(items: Column, label_of) -> Column:
     return F.concat_ws(ITEM_SEP, F.transform(items, label_of))
 
 
-def value_histogram(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+def value_histogram(df: DataFrame, key: str, value: str, out: str, weight: str | None = None) -> DataFrame:
     """Per key, 'value(count)' items of its distinct non-NULL values in
     ascending value order, joined by ' | '; '' when every value is NULL.
 
+    ``weight`` names a pre-counted column; without it every row counts 1.
     Values are counted per (key, value) first, so a hot key only brings its
     distinct values, not its rows, to the final collect.
     """
-    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = df.groupBy(key, value).agg(n.alias("_n"))
     return counted.groupBy(key).agg(
         _items_text(
             F.array_sort(
