@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.plans import dimensions, facts, profiles, quality, reports, summaries
-from reelhouse.session import use_utc
+from reelhouse.session import shared_root, use_utc
 from reelhouse.sources.warehouse import Warehouse
 
 # Stored tables in build order: (layer, table).
@@ -45,15 +45,28 @@ class RefreshFailed(RuntimeError):
 
 
 def _builders(t: dict[str, DataFrame], inputs: Mapping[str, DataFrame]):
+    movie_side: dict[str, DataFrame] = {}
+
+    def movie_layer(name: str) -> DataFrame:
+        # One scan of each fact feeds the movie-year summary and both
+        # distributions: the (movie, year, value) cells are checkpointed to
+        # the shared checkpoint folder and the three tables derived from them.
+        if not movie_side:
+            r_cells = summaries.rating_cells(t["typed_ratings"]).checkpoint()
+            t_cells = summaries.tag_cells(t["typed_tags"]).checkpoint()
+            years, rating_dist, tag_dist = summaries.movie_layers_of_cells(r_cells, t_cells)
+            movie_side.update(movie_year_summary=years, movie_rating_dist=rating_dist, movie_tag_dist=tag_dist)
+        return movie_side[name]
+
     return {
         "typed_ratings": lambda: facts.typed_ratings(inputs["ratings"]),
         "typed_tags": lambda: facts.typed_tags(inputs["tags"]),
         "movie_dimension": lambda: dimensions.movie_dimension(inputs["movies"], inputs["links"]),
         "movie_genre_bridge": lambda: dimensions.movie_genre_bridge(inputs["movies"]),
-        "movie_year_summary": lambda: summaries.movie_year_summary(t["typed_ratings"], t["typed_tags"]),
+        "movie_year_summary": lambda: movie_layer("movie_year_summary"),
         "user_year_summary": lambda: summaries.user_year_summary(t["typed_ratings"], t["typed_tags"]),
-        "movie_rating_dist": lambda: summaries.movie_rating_dist(t["typed_ratings"]),
-        "movie_tag_dist": lambda: summaries.movie_tag_dist(t["typed_tags"]),
+        "movie_rating_dist": lambda: movie_layer("movie_rating_dist"),
+        "movie_tag_dist": lambda: movie_layer("movie_tag_dist"),
         "user_profile": lambda: profiles.user_profile(t["user_year_summary"]),
         "movie_profile": lambda: profiles.movie_profile(
             t["movie_year_summary"], t["movie_rating_dist"], t["movie_tag_dist"]
@@ -76,6 +89,7 @@ def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) ->
     counts do not reconcile across the stored layers.
     """
     use_utc(warehouse.spark)
+    shared_root(warehouse.spark)
     stored: dict[str, DataFrame] = {}
     build = _builders(stored, inputs)
     for layer, table in TABLES:

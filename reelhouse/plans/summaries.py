@@ -92,6 +92,57 @@ def user_year_summary(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     return rank_user_years(entity_year_summary(ratings, tags, "user_id"))
 
 
+def rating_cells(ratings: DataFrame, entity: str = "movie_id") -> DataFrame:
+    """Rating rows counted per (entity, year, rating value), with first and
+    last time.  Both the year summary and the value histogram of an entity
+    can be derived from these cells, so the fact table is scanned once."""
+    return ratings.groupBy(entity, epoch_year("rating_time").alias("year"), "rating").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("rating_time").alias("min_rating_time"),
+        F.max("rating_time").alias("max_rating_time"),
+    )
+
+
+def tag_cells(tags: DataFrame, entity: str = "movie_id") -> DataFrame:
+    """Tag rows counted per (entity, year, exact tag), with first and last time."""
+    return tags.groupBy(entity, epoch_year("tag_time").alias("year"), "tag").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("tag_time").alias("min_tag_time"),
+        F.max("tag_time").alias("max_tag_time"),
+    )
+
+
+def rating_year_partials_of_cells(cells: DataFrame, entity: str) -> DataFrame:
+    """``rating_year_partials`` computed from rating cells."""
+    return cells.groupBy("year", entity).agg(
+        F.sum("n").alias("ratings_cnt"),
+        F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col("n"))), F.lit(0).cast("long")).alias("rated_cnt"),
+        F.sum(micro_units("rating") * F.col("n")).alias("ratings_micro"),
+        F.min("min_rating_time").alias("min_rating_time"),
+        F.max("max_rating_time").alias("max_rating_time"),
+    )
+
+
+def tag_year_partials_of_cells(cells: DataFrame, entity: str) -> DataFrame:
+    """``tag_year_partials`` computed from tag cells."""
+    return cells.groupBy("year", entity).agg(
+        F.sum("n").alias("tags_cnt"),
+        F.min("min_tag_time").alias("min_tag_time"),
+        F.max("max_tag_time").alias("max_tag_time"),
+    )
+
+
+def movie_layers_of_cells(r_cells: DataFrame, t_cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(movie_year_summary, movie_rating_dist, movie_tag_dist) from one set of
+    cells per fact, for plans and refreshes that need all three."""
+    years = merge_year_partials(
+        rating_year_partials_of_cells(r_cells, "movie_id"), tag_year_partials_of_cells(t_cells, "movie_id"), "movie_id"
+    )
+    rating_dist = value_histogram(r_cells, "movie_id", "rating", "movie_ratings_dist", weight="n")
+    tag_dist = frequency_list(t_cells, "movie_id", "tag", "movie_tags_dist", weight="n")
+    return years, rating_dist, tag_dist
+
+
 def movie_rating_dist(ratings: DataFrame) -> DataFrame:
     """Per rated movie (NULL movie one group): 'value(count)' histogram text."""
     return value_histogram(ratings, "movie_id", "rating", "movie_ratings_dist")

@@ -30,17 +30,17 @@ def shared_root(spark: SparkSession) -> str:
     ``DataFrame.checkpoint``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="reelhouse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
