@@ -3,9 +3,13 @@
 Reports show means rounded half away from zero to two decimals.  Rounding a
 floating-point quotient is not exact (41/40 may land on either side of
 1.025), so every mean here is computed in integers: ratings become whole
-millionths of a star, stored two-decimal means become whole hundredths, and
+ten-thousandths of a star (exact for ratings with up to four decimals; the
+domain is half stars), stored two-decimal means become whole hundredths, and
 the rounded quotient comes from integer division.  Only the final
 hundredths are divided by 100.0 for output.
+
+Sums are 64-bit: a group would need about 10^14 ratings to overflow, and
+an overflow raises an error rather than wrapping.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICRO = 1_000_000
+UNITS = 10_000
 HUNDRED = 100
 
 
@@ -21,9 +25,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def micro_units(rating: Column | str) -> Column:
-    """A rating as an exact whole number of millionths (decimal, NULL kept)."""
-    return F.round(_col(rating) * MICRO).cast("decimal(20,0)")
+def rating_units(rating: Column | str) -> Column:
+    """A rating as a whole number of ten-thousandths of a star (NULL kept)."""
+    return F.round(_col(rating) * UNITS).cast("long")
 
 
 def hundredths(mean: Column | str) -> Column:
@@ -47,9 +51,9 @@ def round_half_away(num: Column, den: Column) -> Column:
     return F.when(den > 0, F.when(num < 0, -mag).otherwise(mag))
 
 
-def r2_mean_of_micro(micro_sum: Column, count: Column) -> Column:
-    """R2 of (sum of micro-units / count) as a double; NULL when count is 0."""
-    return round_half_away(micro_sum, count * (MICRO // HUNDRED)) / 100.0
+def r2_mean_of_units(units_sum: Column, count: Column) -> Column:
+    """R2 of (sum of rating units / count) as a double; NULL when count is 0."""
+    return round_half_away(units_sum, count * (UNITS // HUNDRED)) / 100.0
 
 
 def r2_mean_of_hundredths(hundredth_sum: Column, count: Column) -> Column:
@@ -65,7 +69,7 @@ def r2_ratio(part: Column, whole: Column) -> Column:
 def r2_mean(rating: Column | str) -> Column:
     """Aggregate: R2 of the mean of the non-NULL values, NULL when there are none."""
     r = _col(rating)
-    return r2_mean_of_micro(F.sum(micro_units(r)), F.count(r))
+    return r2_mean_of_units(F.sum(rating_units(r)), F.count(r))
 
 
 def r2_weighted_mean(mean: Column | str, weight: Column | str) -> Column:

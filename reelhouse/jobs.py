@@ -184,51 +184,63 @@ def year_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual and cumulative rating volume and mean rating, year as 'YYYY-01-01'."""
     return reports.report_year_ratings(Layers(spark, folder).year_info)
 
 
 def report_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies, mean rating, ratings and tags per genre."""
     return reports.report_genre_counts(Layers(spark, folder).genre_info)
 
 
 def report_top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most rated movies with title, genres, mean, count and histogram."""
     layers = Layers(spark, folder)
     return reports.report_top_movies(layers.movie_info, layers.dimension)
 
 
 def report_year_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, rating and tagging users per year, year as 'YYYY-01-01'."""
     return reports.report_year_users(Layers(spark, folder).year_info)
 
 
 def report_year_user_status(spark: SparkSession, folder: str) -> DataFrame:
+    """First-time and last-seen users per year, year as four digits."""
     return reports.report_year_user_status(Layers(spark, folder).year_info)
 
 
 def report_top_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 users with the most ratings and their latest-year counts."""
     return reports.report_top_users(Layers(spark, folder).user_info)
 
 
 def serving_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The annual rating report in serving types (year as a date-time)."""
     return serving.serving_year_ratings(report_year_ratings(spark, folder))
 
 
 def serving_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The genre report in serving types (genre at most 20 characters)."""
     return serving.serving_genre_counts(report_genre_counts(spark, folder))
 
 
 def serving_top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-movie report in serving types (texts at most 200 characters)."""
     return serving.serving_top_movies(report_top_movies(spark, folder))
 
 
 def serving_year_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The annual user report in serving types (year as a date-time)."""
     return serving.serving_year_users(report_year_users(spark, folder))
 
 
 def serving_year_user_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The user status report in serving types (year as an integer)."""
     return serving.serving_year_user_status(report_year_user_status(spark, folder))
 
 
 def serving_top_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-user report in serving types (times as date-times, '-' as NULL)."""
     return serving.serving_top_users(report_top_users(spark, folder))
 
 
@@ -246,38 +258,46 @@ def tag_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Link rows whose present external ids fail the lenient integer cast."""
     return quality.link_cast_failures(Layers(spark, folder).links)
 
 
 def duplicate_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating events delivered more than once, with copies and load times."""
     return quality.duplicate_ratings(Layers(spark, folder).raw("ratings"))
 
 
 def orphan_activity_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie ids with activity but no catalog row, with their counts."""
     layers = Layers(spark, folder)
     return quality.orphan_activity_movies(layers.ratings, layers.tags, layers.movies, layers.links)
 
 
 def idle_catalog_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog movies that no rating or tag refers to."""
     layers = Layers(spark, folder)
     return quality.idle_catalog_movies(layers.ratings, layers.tags, layers.movies)
 
 
 def duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies without exactly one link row, and links outside the catalog."""
     layers = Layers(spark, folder)
     return quality.duplicate_links(layers.movies, layers.links)
 
 
 def genre_list_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies whose genre list breaks the genre vocabulary, with the first problem."""
     return quality.genre_list_check(Layers(spark, folder).movies)
 
 
 def rating_time_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating and tag rows per event year and load year."""
     layers = Layers(spark, folder)
     return quality.rating_time_domain(layers.raw("ratings"), layers.raw("tags"))
 
 
 def activity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating and tag counts reconciled across the warehouse layers."""
     layers = Layers(spark, folder)
     return quality.activity_reconciliation(
         layers.ratings, layers.tags, layers.movie_years, layers.user_years,
@@ -289,86 +309,105 @@ def activity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_year_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre and year: active movies, ratings, two-stage mean and tags."""
     layers = Layers(spark, folder)
     return profiles.genre_year_activity(layers.movie_years, layers.bridge)
 
 
 def user_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per first-activity year, counted in each later active year."""
     layers = Layers(spark, folder)
     return analysis.user_cohort_activity(layers.ratings, layers.tags)
 
 
 def user_active_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with idle years between their first and last active year."""
     layers = Layers(spark, folder)
     return analysis.user_active_year_gaps(layers.ratings, layers.tags)
 
 
 def yearly_new_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies first rated per year and the running total of rated movies."""
     return analysis.yearly_new_movies(Layers(spark, folder).ratings)
 
 
 def yearly_top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the 10 most rated movies with count, mean and title."""
     layers = Layers(spark, folder)
     return analysis.yearly_top_movies(layers.movie_years, layers.movies)
 
 
 def yearly_rating_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per year and rating value with their share of the year."""
     return analysis.yearly_rating_values(Layers(spark, folder).ratings)
 
 
 def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and genre: ratings, exact two-decimal mean, last rating time."""
     layers = Layers(spark, folder)
     return analysis.user_genre_affinity(layers.ratings, layers.movies)
 
 
 def genre_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre, the 10 most used tags on its movies."""
     layers = Layers(spark, folder)
     return analysis.genre_top_tags(layers.tags, layers.movies)
 
 
 def tag_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct tag with uses, movies, users and first and last use."""
     return analysis.tag_usage(Layers(spark, folder).tags)
 
 
 def movie_tag_dist_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, tag counts after folding case, white space and Unicode form."""
     return analysis.movie_tag_dist_normalized(Layers(spark, folder).tags)
 
 
 def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month: ratings, tags, active users and mean rating."""
     layers = Layers(spark, folder)
     return analysis.monthly_activity(layers.ratings, layers.tags)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, single-stage rating statistics over raw ratings."""
     return analysis.movie_rating_stats(Layers(spark, folder).ratings)
 
 
 def movie_rating_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, the exact median rating."""
     return analysis.movie_rating_median(Layers(spark, folder).ratings)
 
 
 def user_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, row count and ascending rating histogram text."""
     return analysis.user_rating_dist(Layers(spark, folder).ratings)
 
 
 def latest_user_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rating of each user for each movie (re-ratings replace)."""
     return analysis.latest_user_ratings(Layers(spark, folder).raw("ratings"))
 
 
 def genre_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog genre, its movies' ratings and their histogram text."""
     layers = Layers(spark, folder)
     return trends.genre_rating_dist(layers.ratings, layers.movies)
 
 
 def user_tag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tagging user: tags, distinct tags, tagged movies, first and last time."""
     return trends.user_tag_profile(Layers(spark, folder).tags)
 
 
 def movie_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie and rated year, with the change since the previous rated year."""
     return trends.movie_year_trend(Layers(spark, folder).movie_years)
 
 
 def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog genre item: movies, active movies and idle movies."""
     layers = Layers(spark, folder)
     return trends.catalog_genre_counts(layers.movies, layers.ratings, layers.tags)
 
@@ -377,19 +416,23 @@ def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_users_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters, taggers and users per year."""
     layers = Layers(spark, folder)
     return approximate.approx_users_per_year(layers.ratings, layers.tags)
 
 
 def approx_movie_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rating rows and estimated distinct raters per movie."""
     return approximate.approx_movie_raters(Layers(spark, folder).ratings)
 
 
 def approx_movie_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched median and 90th-percentile rating per movie."""
     return approximate.approx_movie_rating_quantiles(Layers(spark, folder).ratings)
 
 
 def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most used tags with their use counts."""
     return approximate.approx_top_tags(Layers(spark, folder).tags)
 
 

@@ -1,8 +1,8 @@
 """Incremental maintenance of the year summaries and user profiles.
 
 A delivery is the set of rows whose ``loaded_at`` falls on one UTC day.
-Each store keeps mergeable accumulators (row counts, exact micro-unit
-rating sums, first and last times) per (year, entity) for each fact side,
+Each store keeps mergeable accumulators (row counts, exact rating sums
+in whole units, first and last times) per (year, entity) for each fact side,
 plus a log of applied deliveries.  Applying deliveries merges only their
 rows into the accumulators and writes a new version; deliveries already in
 the log are skipped, so applying one twice has no effect.  Two-decimal
@@ -31,7 +31,7 @@ def _merge_rating_partials(old: DataFrame | None, new: DataFrame, entity: str) -
     return both.groupBy("year", entity).agg(
         F.sum("ratings_cnt").alias("ratings_cnt"),
         F.sum("rated_cnt").alias("rated_cnt"),
-        F.sum("ratings_micro").alias("ratings_micro"),
+        F.sum("ratings_units").alias("ratings_units"),
         F.min("min_rating_time").alias("min_rating_time"),
         F.max("max_rating_time").alias("max_rating_time"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.rounding import micro_units, r2_mean_of_micro
+from reelhouse.functions.rounding import rating_units, r2_mean_of_units
 from reelhouse.functions.times import epoch_year
 from reelhouse.operators.aggregates import frequency_list, value_histogram
 from reelhouse.operators.joins import merge_facts
@@ -23,12 +23,12 @@ SUMMARY_MEASURES = (
 
 
 def rating_year_partials(ratings: DataFrame, entity: str) -> DataFrame:
-    """Per (year, entity): rows, non-NULL ratings, their exact micro-unit sum
+    """Per (year, entity): rows, non-NULL ratings, their exact sum in rating units
     and the first and last rating time.  Mergeable across deliveries."""
     return ratings.groupBy(epoch_year("rating_time").alias("year"), entity).agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
         F.count("rating").alias("rated_cnt"),
-        F.sum(micro_units("rating")).alias("ratings_micro"),
+        F.sum(rating_units("rating")).alias("ratings_units"),
         F.min("rating_time").alias("min_rating_time"),
         F.max("rating_time").alias("max_rating_time"),
     )
@@ -53,7 +53,7 @@ def merge_year_partials(rating_side: DataFrame, tag_side: DataFrame, entity: str
         "year",
         entity,
         "ratings_cnt",
-        F.coalesce(r2_mean_of_micro(F.col("ratings_micro"), F.col("rated_cnt")), F.lit(0.0)).alias("avg_ratings"),
+        F.coalesce(r2_mean_of_units(F.col("ratings_units"), F.col("rated_cnt")), F.lit(0.0)).alias("avg_ratings"),
         "min_rating_time",
         "max_rating_time",
     )
@@ -117,7 +117,7 @@ def rating_year_partials_of_cells(cells: DataFrame, entity: str) -> DataFrame:
     return cells.groupBy("year", entity).agg(
         F.sum("n").alias("ratings_cnt"),
         F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col("n"))), F.lit(0).cast("long")).alias("rated_cnt"),
-        F.sum(micro_units("rating") * F.col("n")).alias("ratings_micro"),
+        F.sum(rating_units("rating") * F.col("n")).alias("ratings_units"),
         F.min("min_rating_time").alias("min_rating_time"),
         F.max("max_rating_time").alias("max_rating_time"),
     )

@@ -16,18 +16,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.rounding import MICRO, micro_units, r2_mean_of_micro
+from reelhouse.functions.rounding import UNITS, rating_units, r2_mean_of_units
 from reelhouse.functions.times import epoch_year
 from reelhouse.session import use_utc
 from reelhouse.streaming.ingest import delivery_stream
 
 
 def year_rating_state(rows: DataFrame) -> DataFrame:
-    """Per rating year: rows, non-NULL ratings and their exact micro-unit sum."""
+    """Per rating year: rows, non-NULL ratings and their exact sum in rating units."""
     return rows.groupBy(epoch_year("rating_time").alias("year")).agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
         F.count("rating").alias("rated_cnt"),
-        F.sum(micro_units("rating")).alias("ratings_micro"),
+        F.sum(rating_units("rating")).alias("ratings_units"),
     )
 
 
@@ -36,7 +36,7 @@ def movie_rating_state(rows: DataFrame) -> DataFrame:
     return rows.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
         F.count("rating").alias("rated_cnt"),
-        F.sum(micro_units("rating")).alias("ratings_micro"),
+        F.sum(rating_units("rating")).alias("ratings_units"),
         F.max("rating_time").alias("last_rating_time"),
     )
 
@@ -85,13 +85,13 @@ def year_ratings_view(spark: SparkSession, out: str) -> DataFrame:
         "year",
         "ratings_cnt",
         "rated_cnt",
-        (F.col("ratings_micro") / MICRO).cast("double").alias("ratings_sum"),
-        r2_mean_of_micro(F.col("ratings_micro"), F.col("rated_cnt")).alias("avg_rating"),
+        (F.col("ratings_units") / UNITS).cast("double").alias("ratings_sum"),
+        r2_mean_of_units(F.col("ratings_units"), F.col("rated_cnt")).alias("avg_rating"),
     )
 
 
 def movie_ratings_view(spark: SparkSession, out: str) -> DataFrame:
     """Current per-movie counts, unrounded mean and latest rating time."""
     cur = current_rows(spark, out, "movie_id")
-    mean = F.when(F.col("rated_cnt") > 0, (F.col("ratings_micro") / MICRO).cast("double") / F.col("rated_cnt"))
+    mean = F.when(F.col("rated_cnt") > 0, (F.col("ratings_units") / UNITS).cast("double") / F.col("rated_cnt"))
     return cur.select("movie_id", "ratings_cnt", "rated_cnt", mean.alias("mean_rating"), "last_rating_time")

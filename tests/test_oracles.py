@@ -1,4 +1,4 @@
-"""Every query that has reference SQL matches it on the sample and odd tables."""
+"""Every query with DuckDB SQL beside its plan matches that SQL on the sample and odd tables."""
 
 from pathlib import Path
 
@@ -13,7 +13,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_duckdb_sql(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     sql = (SQL_DIR / f"{name}.sql").read_text()
     assert diff(getattr(jobs, name)(spark, path), path, sql) == ""
