@@ -87,13 +87,9 @@ class Layers:
 
     @property
     def movie_info(self) -> DataFrame:
-        def build() -> DataFrame:
-            cells = summaries.movie_layers_of_cells(
-                summaries.rating_cells(self.ratings), summaries.tag_cells(self.tags)
-            )
-            return profiles.movie_profile(*cells)
-
-        return self._get("movie_info", build)
+        return self._get(
+            "movie_info", lambda: profiles.movie_profile(self.movie_years, self.rating_dist, self.tag_dist)
+        )
 
     @property
     def genre_info(self) -> DataFrame:
