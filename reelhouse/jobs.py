@@ -408,6 +408,17 @@ def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trends.catalog_genre_counts(layers.movies, layers.ratings, layers.tags)
 
 
+def user_genre_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, the most rated genre in the first and the latest rating year."""
+    layers = Layers(spark, folder)
+    return trends.user_genre_drift(layers.ratings, layers.movies)
+
+
+def tag_year_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: tag rows, distinct tags, first-used tags and tagging users."""
+    return trends.tag_year_activity(Layers(spark, folder).tags)
+
+
 # Approximate dashboard figures
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.rounding import hundredths
+from reelhouse.functions.times import epoch_year
 from reelhouse.operators.aggregates import value_histogram
+from reelhouse.operators.windows import top_k_per_group
 from reelhouse.plans.dimensions import movie_distinct_genres
 
 
@@ -84,3 +86,57 @@ def catalog_genre_counts(movies: DataFrame, ratings: DataFrame, tags: DataFrame)
         F.count("active").alias("active_movies"),
         F.count_if(F.col("active").isNull()).alias("idle_movies"),
     )
+
+
+def user_genre_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user, the most rated genre in the first and in the latest year in
+    which the user rated a catalog movie with genres (ties by genre text).
+
+    Ratings count once per distinct genre of their movie; only (user, year,
+    genre) counts are windowed, at most one row per genre and year.
+    """
+    rated = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).select(
+        "user_id", "movie_id", epoch_year("rating_time").alias("year")
+    ).where(F.col("year").isNotNull())
+    counts = (
+        rated.join(movie_distinct_genres(movies), "movie_id", "inner")
+        .groupBy("user_id", "year", "genre")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_user = Window.partitionBy("user_id")
+    spans = counts.select(
+        "*", F.min("year").over(per_user).alias("_first"), F.max("year").over(per_user).alias("_last")
+    )
+
+    def top_of(which: str, prefix: str) -> DataFrame:
+        rows = spans.where(F.col("year") == F.col(which))
+        top = top_k_per_group(rows, ["user_id"], [F.col("n").desc(), F.col("genre").asc()], 1)
+        return top.select(
+            "user_id",
+            F.col("year").alias(f"{prefix}_year"),
+            F.col("genre").alias(f"{prefix}_genre"),
+            F.col("n").alias(f"{prefix}_genre_ratings"),
+        )
+
+    return top_of("_first", "first").join(top_of("_last", "last"), "user_id")
+
+
+def tag_year_activity(tags: DataFrame) -> DataFrame:
+    """Per year of tag time: tag rows, distinct tag texts, tags used for the
+    first time that year (exact text) and distinct tagging users."""
+    dated = tags.select("user_id", "tag", epoch_year("tag_time").alias("year")).where(F.col("year").isNotNull())
+    per_year = dated.groupBy("year").agg(
+        F.count(F.lit(1)).alias("tags_cnt"),
+        F.count_distinct("tag").alias("distinct_tags"),
+        F.count_distinct("user_id").alias("tagging_users"),
+    )
+    firsts = (
+        dated.where(F.col("tag").isNotNull())
+        .groupBy("tag")
+        .agg(F.min("year").alias("year"))
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("new_tags"))
+    )
+    return per_year.join(firsts, "year", "left").select(
+        "year", "tags_cnt", "distinct_tags", F.coalesce("new_tags", F.lit(0).cast("long")).alias("new_tags"), "tagging_users"
+    )
