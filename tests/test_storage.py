@@ -136,6 +136,9 @@ def test_stream_ingest_survives_restarts(spark):
             ingest.ingest_deliveries(spark, landing, table, ckpt, "ratings")
             aggregates.run_aggregate_stream(spark, landing, out, ackpt, aggregates.year_rating_state)
     assert _same(ingest.read_fact(spark, table), ratings)
+    before = aggregates.year_ratings_view(spark, out)
+    assert aggregates.compact(spark, out, "year") is not None
+    assert _same(aggregates.year_ratings_view(spark, out), before)
     years = {r.year: (r.ratings_cnt, r.rated_cnt, r.ratings_sum, r.avg_rating) for r in aggregates.year_ratings_view(spark, out).collect()}
     assert years == {2010: (3, 3, 9.5, 3.17), 2020: (2, 2, 5.0, 2.5), None: (1, 1, 5.0, 5.0)}
 
@@ -146,3 +149,17 @@ def test_export_rejects_unknown_names():
     assert select_reports("all")[0] == "report_year_ratings"
     with pytest.raises(ValueError):
         select_reports(["report_top_users", "report_everything"])
+
+
+def test_compacted_stream_keeps_updating(spark):
+    ratings, _ = _events(spark)
+    root = _scratch()
+    landing, out, ckpt = f"{root}/landing", f"{root}/movies", f"{root}/ckpt"
+    days = ("2020-01-01", "2020-01-02")
+    ratings.where(F.to_date("loaded_at") == days[0]).write.mode("append").parquet(landing)
+    aggregates.run_aggregate_stream(spark, landing, out, ckpt, aggregates.movie_rating_state)
+    aggregates.compact(spark, out, "movie_id")
+    ratings.where(F.to_date("loaded_at") == days[1]).write.mode("append").parquet(landing)
+    aggregates.run_aggregate_stream(spark, landing, out, ckpt, aggregates.movie_rating_state)
+    got = {r.movie_id: (r.ratings_cnt, r.rated_cnt, r.last_rating_time) for r in aggregates.movie_ratings_view(spark, out).collect()}
+    assert got == {10: (3, 3, 1577836800), 11: (2, 2, 1577836800), None: (1, 1, None)}
