@@ -419,6 +419,11 @@ def tag_year_activity(spark: SparkSession, folder: str) -> DataFrame:
     return trends.tag_year_activity(Layers(spark, folder).tags)
 
 
+def user_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating sessions per user: runs of ratings less than an hour apart."""
+    return trends.user_rating_sessions(Layers(spark, folder).ratings)
+
+
 # Approximate dashboard figures
 
 

@@ -140,3 +140,39 @@ def tag_year_activity(tags: DataFrame) -> DataFrame:
     return per_year.join(firsts, "year", "left").select(
         "year", "tags_cnt", "distinct_tags", F.coalesce("new_tags", F.lit(0).cast("long")).alias("new_tags"), "tagging_users"
     )
+
+
+SESSION_GAP_SECONDS = 3600
+
+
+def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Rating sessions: runs of a user's ratings less than ``gap_seconds`` apart.
+
+    Ratings are first collapsed into (user, minute) buckets with their first
+    and last time; as long as the gap is at least a minute, no session can
+    break inside a bucket, so sessions over buckets equal sessions over
+    rows.  The per-user window then sees the user's active minutes, not the
+    user's rows, which keeps a very heavy user from filling one task.
+    """
+    if gap_seconds < 60:
+        raise ValueError("the session gap must be at least one minute")
+    rated = ratings.where(F.col("user_id").isNotNull() & F.col("rating_time").isNotNull())
+    buckets = rated.groupBy("user_id", F.floor(F.col("rating_time") / 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("rating_time").alias("t0"), F.max("rating_time").alias("t1")
+    )
+    by_time = Window.partitionBy("user_id").orderBy("t0")
+    starts = (F.lag("t1").over(by_time).isNull()) | (F.col("t0") - F.lag("t1").over(by_time) >= gap_seconds)
+    numbered = buckets.withColumn("_start", starts.cast("int")).withColumn(
+        "session", F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy("user_id", "session").agg(
+        F.min("t0").alias("session_start"), F.max("t1").alias("session_end"), F.sum("n").alias("ratings_cnt")
+    )
+    return sessions.select(
+        "user_id",
+        F.col("session").cast("long").alias("session"),
+        "session_start",
+        "session_end",
+        (F.col("session_end") - F.col("session_start")).alias("duration_sec"),
+        "ratings_cnt",
+    )
