@@ -424,6 +424,11 @@ def user_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return trends.user_rating_sessions(Layers(spark, folder).ratings)
 
 
+def movie_rerating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, re-rating users and the mean change from first to latest rating."""
+    return trends.movie_rerating_changes(Layers(spark, folder).raw("ratings"))
+
+
 # Approximate dashboard figures
 
 

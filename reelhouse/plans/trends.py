@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.rounding import hundredths
+from reelhouse.functions.rounding import hundredths, r2_mean_of_units, rating_units
 from reelhouse.functions.times import epoch_year
 from reelhouse.operators.aggregates import value_histogram
 from reelhouse.operators.windows import top_k_per_group
@@ -176,3 +176,33 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECO
         (F.col("session_end") - F.col("session_start")).alias("duration_sec"),
         "ratings_cnt",
     )
+
+
+def movie_rerating_changes(ratings: DataFrame) -> DataFrame:
+    """Per movie, the users who rated it at two or more distinct times and
+    how their rating moved from the first to the latest one.
+
+    The first and latest rating of a (user, movie) pair are the minimum and
+    maximum of (rating_time, loaded_at, rating), plain aggregates that
+    combine map-side.  avg_change is the exact two-decimal mean of
+    latest minus first over the re-rated pairs.
+    """
+    rated = ratings.where(
+        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+        & F.col("rating").isNotNull() & F.col("rating_time").isNotNull()
+    )
+    event = F.struct("rating_time", "loaded_at", "rating")
+    pairs = rated.groupBy("movie_id", "user_id").agg(
+        F.count_distinct("rating_time").alias("times"),
+        F.min(event).alias("first"),
+        F.max(event).alias("last"),
+    )
+    rerated = pairs.where(F.col("times") >= 2).select(
+        "movie_id",
+        (rating_units("last.rating") - rating_units("first.rating")).alias("delta"),
+    )
+    return rerated.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("rerated_users"),
+        F.count_if(F.col("delta") != 0).alias("changed_users"),
+        r2_mean_of_units(F.sum("delta"), F.count(F.lit(1))).alias("avg_change"),
+    )
