@@ -429,6 +429,11 @@ def movie_rerating_changes(spark: SparkSession, folder: str) -> DataFrame:
     return trends.movie_rerating_changes(Layers(spark, folder).raw("ratings"))
 
 
+def user_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and rated year, the yearly mean and its change since the previous rated year."""
+    return trends.user_rating_drift(Layers(spark, folder).user_years)
+
+
 # Approximate dashboard figures
 
 

@@ -206,3 +206,21 @@ def movie_rerating_changes(ratings: DataFrame) -> DataFrame:
         F.count_if(F.col("delta") != 0).alias("changed_users"),
         r2_mean_of_units(F.sum("delta"), F.count(F.lit(1))).alias("avg_change"),
     )
+
+
+def user_rating_drift(user_years: DataFrame) -> DataFrame:
+    """Per user and year with ratings: the stored two-decimal yearly mean and
+    its change from the user's previous year with ratings (NULL for the
+    first).  The window holds one user's active years."""
+    rated = user_years.where(
+        F.col("user_id").isNotNull() & F.col("year").isNotNull() & (F.col("ratings_cnt") > 0)
+    ).select("user_id", "year", "ratings_cnt", "avg_ratings")
+    w = Window.partitionBy("user_id").orderBy("year")
+    return rated.select(
+        "user_id",
+        "year",
+        "ratings_cnt",
+        "avg_ratings",
+        F.lag("year").over(w).alias("prev_year"),
+        ((hundredths("avg_ratings") - F.lag(hundredths("avg_ratings")).over(w)) / 100.0).alias("avg_change"),
+    )
