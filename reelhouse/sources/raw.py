@@ -35,12 +35,17 @@ def raw_schema(name: str) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in RAW_LAYOUTS[name]])
 
 
-def read_delivery(spark, path: str, name: str, escape: str = '"') -> DataFrame:
+def read_delivery(
+    spark, path: str, name: str, escape: str = '"', multiline: bool | None = None
+) -> DataFrame:
     """Read one delivered file (or folder of files) of the named feed.
 
     ``escape`` is the character that escapes a quote inside a quoted field:
     '"' for doubled quotes (the default), or '\\\\' for backslash escapes.
-    Empty fields, quoted or not, read as NULL.
+    ``multiline`` allows line breaks inside quoted fields; such files cannot
+    be split, so each is read by one task.  It defaults to on for the
+    free-text feeds and off for the numeric ones.  Empty fields, quoted or
+    not, read as NULL.
     """
     df = spark.read.csv(
         path,
@@ -50,7 +55,7 @@ def read_delivery(spark, path: str, name: str, escape: str = '"') -> DataFrame:
         sep=",",
         quote='"',
         escape=escape,
-        multiLine=MULTILINE[name],
+        multiLine=MULTILINE[name] if multiline is None else multiline,
         mode="PERMISSIVE",
         encoding="UTF-8",
         ignoreLeadingWhiteSpace=False,
@@ -59,11 +64,13 @@ def read_delivery(spark, path: str, name: str, escape: str = '"') -> DataFrame:
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_LAYOUTS[name]])
 
 
-def load_raw(warehouse: Warehouse, name: str, path: str, escape: str = '"') -> DataFrame:
+def load_raw(
+    warehouse: Warehouse, name: str, path: str, escape: str = '"', multiline: bool | None = None
+) -> DataFrame:
     """Append a delivery to the raw table ``name`` (created if missing) and
     return the raw table."""
     if name not in RAW_LAYOUTS:
         raise ValueError(f"unknown raw feed {name!r}")
     warehouse.register_table("ods", name, raw_schema(name), RAW_COMMENTS[name], RAW_LAYOUTS[name])
-    warehouse.append("ods", name, read_delivery(warehouse.spark, path, name, escape))
+    warehouse.append("ods", name, read_delivery(warehouse.spark, path, name, escape, multiline))
     return warehouse.read("ods", name)

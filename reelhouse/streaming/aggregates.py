@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.rounding import UNITS, rating_units, r2_mean_of_units
 from reelhouse.functions.times import epoch_year
 from reelhouse.session import path_exists, use_utc
-from reelhouse.streaming.ingest import delivery_stream
+from reelhouse.streaming.ingest import FILES_PER_BATCH, delivery_stream
 
 
 def year_rating_state(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def run_aggregate_stream(
     out: str,
     checkpoint: str,
     state: Callable[[DataFrame], DataFrame],
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> None:
     """Fold every new delivery into the aggregate state and publish the
     updated keys, then stop (available-now trigger)."""

@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.session import use_utc
 from reelhouse.sources.inputs import INPUT_SCHEMAS
 
+# Files taken per micro-batch, so a backlog is worked off in bounded batches.
+FILES_PER_BATCH = 1000
+
 FACT_COLUMNS = {
     "ratings": ("user_id", "movie_id", "rating", "rating_time", "loaded_at"),
     "tags": ("user_id", "movie_id", "tag", "tag_time", "loaded_at"),
 }
 
 
-def delivery_stream(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+def delivery_stream(
+    spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The landing folder of a feed as a stream of delivered rows."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[feed])
     if files_per_batch:
@@ -34,7 +39,7 @@ def ingest_deliveries(
     table: str,
     checkpoint: str,
     feed: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> None:
     """Append every landed, not yet ingested file to the fact table, then stop.
 
