@@ -30,30 +30,47 @@ def shared_root(spark: SparkSession) -> str:
     ``DataFrame.checkpoint``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    sc = _context(spark)
     if root:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if sc.getCheckpointDir():
+    if sc is not None and sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the shared root (not yet created)."""
     return f"{shared_root(spark)}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    """Whether a stored table exists at ``path``.
+
+    Asked through Hadoop's file system on a classic session; a remote
+    session instead tries to read the table's schema.
+    """
+    sc = _context(spark)
+    if sc is not None:
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath))
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
