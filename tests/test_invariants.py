@@ -81,3 +81,21 @@ def test_year_window_runs_after_aggregation(spark, sf001):
     plan = jobs.year_profile(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     window_at = plan.index("Window")
     assert "Aggregate" in plan[window_at:]
+
+
+def _scans(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+
+
+def test_scans_read_only_used_columns(spark, sf001):
+    scans = _scans(jobs.movie_year_summary(spark, sf001))
+    assert scans and all("loaded_at" not in s for s in scans)
+    rating_scan = [s for s in scans if "rating_time" in s][0]
+    assert "user_id" not in rating_scan
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    scans = _scans(jobs.user_genre_affinity(spark, sf001))
+    ratings_scan = [s for s in scans if "rating_time" in s][0]
+    assert "IsNotNull(user_id)" in ratings_scan and "PushedFilters" in ratings_scan
