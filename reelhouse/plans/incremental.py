@@ -1,14 +1,18 @@
 """Incremental maintenance of the year summaries and user profiles.
 
 A delivery is the set of rows whose ``loaded_at`` falls on one UTC day.
-Each store keeps mergeable accumulators (row counts, exact rating sums
-in whole units, first and last times) per (year, entity) for each fact side,
-plus a log of applied deliveries.  Applying deliveries merges only their
-rows into the accumulators and writes a new version; deliveries already in
-the log are skipped, so applying one twice has no effect.  Two-decimal
-means are derived from the exact sums, never merged from rounded means.
-
-A version is written in full before it is logged, so a run stopped at any
+Each store keeps mergeable accumulators (row counts, exact rating sums in
+whole units, first and last times) per (year, entity) for each fact side,
+plus a log of applied deliveries.  Applying deliveries merges their partial
+aggregates into the accumulators of the (year, entity) keys they touch and
+upserts only those rows; deliveries already in the log are skipped, so
+applying one twice has no effect.  Two-decimal means are derived from the
+exact sums, never merged from rounded means.
+
+Accumulators and profiles are keyed change logs
+(``reelhouse.sources.changelog``): every apply is one batch, numbered by
+the store's version.  A batch is written in full before the deliveries are
+logged, and reads only ever see logged versions, so a run stopped at any
 point leaves the previous version current and can simply be repeated.
 """
 
@@ -18,46 +22,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import load_day
-from reelhouse.operators.joins import null_safe_anti, null_safe_semi
 from reelhouse.plans.profiles import user_profile
 from reelhouse.plans.summaries import (
     merge_year_partials, rank_user_years, rating_year_partials, tag_year_partials,
 )
 from reelhouse.session import path_exists, use_utc
+from reelhouse.sources import changelog
 
+# How each accumulator column merges across deliveries.
+RATING_MERGE = {
+    "ratings_cnt": F.sum, "rated_cnt": F.sum, "ratings_units": F.sum,
+    "min_rating_time": F.min, "max_rating_time": F.max,
+}
+TAG_MERGE = {"tags_cnt": F.sum, "min_tag_time": F.min, "max_tag_time": F.max}
 
-def _merge_rating_partials(old: DataFrame | None, new: DataFrame, entity: str) -> DataFrame:
-    both = new if old is None else old.unionByName(new)
-    return both.groupBy("year", entity).agg(
-        F.sum("ratings_cnt").alias("ratings_cnt"),
-        F.sum("rated_cnt").alias("rated_cnt"),
-        F.sum("ratings_units").alias("ratings_units"),
-        F.min("min_rating_time").alias("min_rating_time"),
-        F.max("max_rating_time").alias("max_rating_time"),
-    )
 
-
-def _merge_tag_partials(old: DataFrame | None, new: DataFrame, entity: str) -> DataFrame:
-    both = new if old is None else old.unionByName(new)
-    return both.groupBy("year", entity).agg(
-        F.sum("tags_cnt").alias("tags_cnt"),
-        F.min("min_tag_time").alias("min_tag_time"),
-        F.max("max_tag_time").alias("max_tag_time"),
-    )
+def _merge(old: DataFrame | None, new: DataFrame, keys: list[str], how: dict) -> DataFrame:
+    both = new if old is None else old.select(*new.columns).unionByName(new)
+    return both.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in how.items()])
 
 
 class DeliveryStore:
-    """Versioned (year, entity) accumulators with a log of applied deliveries."""
+    """(year, entity) accumulators kept as change logs, with a delivery log."""
 
     def __init__(self, spark: SparkSession, root: str, entity: str):
         self.spark = use_utc(spark)
         self.root = root.rstrip("/")
         self.entity = entity
+        self.keys = ["year", entity]
 
-    # storage layout
-
-    def _path(self, part: str, version: int) -> str:
-        return f"{self.root}/{part}/v={version}"
+    def _part(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
     @property
     def _log(self) -> str:
@@ -74,15 +69,18 @@ class DeliveryStore:
         row = self.applied().agg(F.max("version").alias("v")).first()
         return row.v or 0
 
-    def _state(self, part: str, version: int) -> DataFrame | None:
-        return self.spark.read.parquet(self._path(part, version)) if version else None
-
-    # applying deliveries
-
     def _pending(self, rows: DataFrame) -> DataFrame:
+        # The log has one row per applied delivery day, so it is broadcast.
         tagged = rows.withColumn("delivery", load_day("loaded_at"))
         return tagged.join(F.broadcast(self.applied().select("delivery")), "delivery", "left_anti")
 
+    def _current(self, name: str, version: int, only: DataFrame | None = None) -> DataFrame | None:
+        return changelog.current(self.spark, self._part(name), self.keys, upto=version, only=only)
+
+    def _upsert(self, name: str, changes: DataFrame, how: dict, old: int, new: int) -> None:
+        stored = self._current(name, old, only=changes) if old else None
+        changelog.publish(_merge(stored, changes, self.keys, how), self._part(name), new)
+
     def apply(self, ratings: DataFrame, tags: DataFrame) -> int:
         """Merge every delivery in ``ratings``/``tags`` not applied before.
 
@@ -94,29 +92,43 @@ class DeliveryStore:
             return self.version()
         old = self.version()
         new = old + 1
-        ratings_acc = _merge_rating_partials(
-            self._state("ratings_acc", old), rating_year_partials(new_r, self.entity), self.entity
-        )
-        tags_acc = _merge_tag_partials(self._state("tags_acc", old), tag_year_partials(new_t, self.entity), self.entity)
-        ratings_acc.write.mode("overwrite").parquet(self._path("ratings_acc", new))
-        tags_acc.write.mode("overwrite").parquet(self._path("tags_acc", new))
-        self._after_merge(new_r, new_t, old, new)
+        self._upsert("ratings_acc", rating_year_partials(new_r, self.entity), RATING_MERGE, old, new)
+        self._upsert("tags_acc", tag_year_partials(new_t, self.entity), TAG_MERGE, old, new)
+        self._after_merge(new_r, new_t, new)
         deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
         return new
 
-    def _after_merge(self, new_r: DataFrame, new_t: DataFrame, old: int, new: int) -> None:
+    def _after_merge(self, new_r: DataFrame, new_t: DataFrame, new: int) -> None:
         """Hook for stores that maintain tables derived from the accumulators."""
 
-    def year_summary(self, version: int | None = None) -> DataFrame:
-        """The (year, entity) summary of everything applied up to ``version``."""
-        v = self.version() if version is None else version
+    def _accumulators(self, version: int, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Both accumulator sides as of ``version`` (empty tables when unset)."""
+        r = self._current("ratings_acc", version, only)
+        t = self._current("tags_acc", version, only)
+        if r is None:
+            r = self.spark.createDataFrame(
+                [], f"year int, {self.entity} bigint, ratings_cnt bigint, rated_cnt bigint, "
+                "ratings_units bigint, min_rating_time bigint, max_rating_time bigint"
+            )
+        if t is None:
+            t = self.spark.createDataFrame(
+                [], f"year int, {self.entity} bigint, tags_cnt bigint, min_tag_time bigint, max_tag_time bigint"
+            )
+        return r, t
+
+    def year_summary(self) -> DataFrame:
+        """The (year, entity) summary of everything applied so far."""
+        v = self.version()
         if not v:
             raise ValueError("no delivery has been applied yet")
-        return merge_year_partials(
-            self.spark.read.parquet(self._path("ratings_acc", v)),
-            self.spark.read.parquet(self._path("tags_acc", v)),
-            self.entity,
-        )
+        return merge_year_partials(*self._accumulators(v), self.entity)
+
+    def compact(self) -> None:
+        """Snapshot the change logs at the current version, so reads skip
+        the batches before it."""
+        v = self.version()
+        for name in ("ratings_acc", "tags_acc"):
+            changelog.compact(self.spark, self._part(name), self.keys, upto=v)
 
 
 class MovieYearStore(DeliveryStore):
@@ -130,26 +142,27 @@ class UserProfileStore(DeliveryStore):
     """User profiles refreshed only for users touched by a delivery.
 
     After merging a delivery's accumulators, the profiles of the users with
-    rows in it are recomputed from their accumulated (year, user) rows and
-    upserted by user_id (NULL user being one user); all other profile rows
-    are carried over unchanged.
+    rows in it are recomputed from all their accumulated (year, user) rows
+    and upserted by user_id (NULL user being one user).  Other users' rows
+    are neither recomputed nor written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "user_id")
 
-    def _after_merge(self, new_r: DataFrame, new_t: DataFrame, old: int, new: int) -> None:
+    def _after_merge(self, new_r: DataFrame, new_t: DataFrame, new: int) -> None:
         touched = new_r.select("user_id").union(new_t.select("user_id")).distinct()
-        r = null_safe_semi(self.spark.read.parquet(self._path("ratings_acc", new)), touched, "user_id")
-        t = null_safe_semi(self.spark.read.parquet(self._path("tags_acc", new)), touched, "user_id")
+        r, t = self._accumulators(new, only=touched)
         refreshed = user_profile(rank_user_years(merge_year_partials(r, t, "user_id")))
-        if old:
-            kept = null_safe_anti(self.spark.read.parquet(self._path("profile", old)), touched, "user_id")
-            refreshed = kept.unionByName(refreshed)
-        refreshed.write.mode("overwrite").parquet(self._path("profile", new))
+        changelog.publish(refreshed, self._part("profile"), new)
 
-    def profiles(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
+    def profiles(self) -> DataFrame:
+        """The current profile of every user seen so far."""
+        v = self.version()
         if not v:
             raise ValueError("no delivery has been applied yet")
-        return self.spark.read.parquet(self._path("profile", v))
+        return changelog.current(self.spark, self._part("profile"), ["user_id"], upto=v)
+
+    def compact(self) -> None:
+        super().compact()
+        changelog.compact(self.spark, self._part("profile"), ["user_id"], upto=self.version())

@@ -4,13 +4,10 @@ A streaming aggregation keeps per-key running counts and exact sums in the
 state store of its checkpoint, so state survives restarts.  No watermark is
 set: a late row updates the year (or movie) it belongs to whenever it
 arrives.  After each micro-batch the updated keys are published to a
-folder per batch id; writing a batch again replaces the same folder, so a
-replayed batch publishes nothing twice.  The current table is, per key, the
-row of the latest batch that touched it.
-
-``compact`` folds everything published up to the latest batch into a
-snapshot; readers then combine the latest snapshot with the batches after
-it only, so a long-running stream is never re-read from its first batch.
+keyed change log (``reelhouse.sources.changelog``): a folder per batch id,
+replaced if the batch is replayed, so nothing is published twice.  The
+current table is, per key, the row of the latest batch that touched it;
+``compact`` snapshots it so reads skip the older batches.
 """
 
 from __future__ import annotations
@@ -22,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.rounding import UNITS, rating_units, r2_mean_of_units
 from reelhouse.functions.times import epoch_year
-from reelhouse.session import path_exists, use_utc
+from reelhouse.session import use_utc
+from reelhouse.sources import changelog
 from reelhouse.streaming.ingest import FILES_PER_BATCH, delivery_stream
 
 
@@ -47,7 +45,7 @@ def movie_rating_state(rows: DataFrame) -> DataFrame:
 
 def _publisher(out: str) -> Callable[[DataFrame, int], None]:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        changelog.publish(batch, out, batch_id)
 
     return publish
 
@@ -74,52 +72,14 @@ def run_aggregate_stream(
     query.awaitTermination()
 
 
-def _snapshots(out: str) -> str:
-    # A hidden folder (leading underscore), so reading ``out`` skips it.
-    return f"{out}/_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
-    folder = _snapshots(out)
-    if not path_exists(spark, folder):
-        return None
-    row = spark.read.parquet(folder).agg(F.max("upto").alias("n")).first()
-    return row.n
-
-
-def _latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    values = [c for c in rows.columns if c not in (key, "batch_id")]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def current_rows(spark: SparkSession, out: str, key: str) -> DataFrame:
     """Per key, the values published by the latest batch that updated it."""
-    published = spark.read.parquet(out)
-    upto = _latest_snapshot(spark, out)
-    if upto is None:
-        return _latest_per_key(published, key)
-    snapshot = (
-        spark.read.parquet(_snapshots(out)).where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto))
-    )
-    newer = published.where(F.col("batch_id") > upto)
-    return _latest_per_key(snapshot.unionByName(newer.select(*snapshot.columns)), key)
+    return changelog.current(spark, out, [key])
 
 
 def compact(spark: SparkSession, out: str, key: str) -> int | None:
-    """Write the current rows as a snapshot up to the latest published batch.
-
-    Returns that batch id (None when nothing was published).  Earlier
-    snapshots and batch folders stay in place but are no longer read.
-    """
-    if not path_exists(spark, out):
-        return None
-    upto = spark.read.parquet(out).agg(F.max("batch_id").alias("n")).first().n
-    if upto is None:
-        return None
-    rows = current_rows(spark, out, key)
-    rows.write.mode("overwrite").parquet(f"{_snapshots(out)}/upto={upto}")
-    return upto
+    """Snapshot the published rows so later reads skip the older batches."""
+    return changelog.compact(spark, out, [key])
 
 
 def year_ratings_view(spark: SparkSession, out: str) -> DataFrame:

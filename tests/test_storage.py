@@ -118,6 +118,7 @@ def test_incremental_stores_match_full_rebuild(spark):
     users = UserProfileStore(spark, _scratch())
     for store in (movies, users):
         v1 = store.apply(ratings.where(day == "2020-01-01"), tags.where(day == "2020-01-01"))
+        store.compact()
         v2 = store.apply(ratings, tags)
         assert (v1, v2) == (1, 2)
         assert store.apply(ratings, tags) == 2
@@ -125,6 +126,20 @@ def test_incremental_stores_match_full_rebuild(spark):
     assert _same(users.profiles(), user_profile(summaries.user_year_summary(ratings, tags)))
 
 
+def test_profile_store_writes_only_touched_users(spark):
+    ratings, tags = _events(spark)
+    day = F.to_date("loaded_at")
+    users = UserProfileStore(spark, _scratch())
+    users.apply(ratings.where(day == "2020-01-02"), tags.where(day == "2020-01-02"))
+    users.apply(ratings, tags)
+    written = lambda v: {r.user_id for r in spark.read.parquet(f"{users.root}/profile/batch_id={v}").collect()}
+    # The second delivery (2020-01-01) only has users 1 and 2; users 3, 4 and
+    # the NULL user keep the rows written by the first one.
+    assert written(1) == {1, 2, 3, 4, None}
+    assert written(2) == {1, 2}
+    assert _same(users.profiles(), user_profile(summaries.user_year_summary(ratings, tags)))
+
+
 def test_stream_ingest_survives_restarts(spark):
     ratings, _ = _events(spark)
     root = _scratch()
