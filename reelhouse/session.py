@@ -89,3 +89,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Integer values of the ``column=value`` sub-folders of ``folder``.
+
+    A metadata listing through Hadoop's file system on a classic session;
+    a remote session reads the partition column instead.
+    """
+    prefix = column + "="
+    sc = _context(spark)
+    if sc is not None:
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+    if not path_exists(spark, folder):
+        return []
+    return sorted(r[0] for r in spark.read.parquet(folder).select(column).distinct().collect())

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import path_exists
+from reelhouse.session import partition_values
 
 
 def publish(rows: DataFrame, out: str, batch_id: int) -> None:
@@ -31,13 +31,8 @@ def _snapshots(out: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, out: str, upto: int | None) -> int | None:
-    folder = _snapshots(out)
-    if not path_exists(spark, folder):
-        return None
-    snaps = spark.read.parquet(folder)
-    if upto is not None:
-        snaps = snaps.where(F.col("upto") <= upto)
-    return snaps.agg(F.max("upto").alias("n")).first().n
+    snaps = [n for n in partition_values(spark, _snapshots(out), "upto") if upto is None or n <= upto]
+    return snaps[-1] if snaps else None
 
 
 def _latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +42,7 @@ def _latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _rows_since_snapshot(spark: SparkSession, out: str, upto: int | None) -> DataFrame | None:
-    if not path_exists(spark, out):
+    if not partition_values(spark, out, "batch_id"):
         return None
     published = spark.read.parquet(out)
     if upto is not None:
@@ -99,14 +94,10 @@ def compact(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None
 
     Returns the batch id of the snapshot, or None when nothing is published.
     """
-    if not path_exists(spark, out):
-        return None
-    published = spark.read.parquet(out)
-    if upto is not None:
-        published = published.where(F.col("batch_id") <= upto)
-    last = published.agg(F.max("batch_id").alias("n")).first().n
-    if last is None:
+    batches = [n for n in partition_values(spark, out, "batch_id") if upto is None or n <= upto]
+    if not batches:
         return None
+    last = batches[-1]
     rows = current(spark, out, keys, upto=last)
     rows.write.mode("overwrite").parquet(f"{_snapshots(out)}/upto={last}")
     return last
