@@ -1,4 +1,4 @@
-"""Incremental maintenance of the year summaries and user profiles.
+"""Incremental maintenance of the year summaries, user profiles and current ratings.
 
 A delivery is the set of rows whose ``loaded_at`` falls on one UTC day.
 Each store keeps mergeable accumulators (row counts, exact rating sums in
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import load_day
+from reelhouse.plans.analysis import latest_rating_per_pair
 from reelhouse.plans.profiles import user_profile
 from reelhouse.plans.summaries import (
     merge_year_partials, rank_user_years, rating_year_partials, tag_year_partials,
@@ -166,3 +167,44 @@ class UserProfileStore(DeliveryStore):
     def compact(self) -> None:
         super().compact()
         changelog.compact(self.spark, self._part("profile"), ["user_id"], upto=self.version())
+
+
+class LatestRatingStore(DeliveryStore):
+    """The current rating of each (user, movie), upserted per delivery.
+
+    Each apply takes the delivery's rows for the pairs it touches together
+    with those pairs' stored rows, keeps the latest per pair and publishes
+    only those pairs.  Replaying a delivery is refused by the delivery log,
+    and would change nothing anyway: keeping the latest is idempotent.
+    """
+
+    PAIR = ["user_id", "movie_id"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "user_id")
+
+    def apply(self, ratings: DataFrame, tags: DataFrame | None = None) -> int:
+        new_r = self._pending(ratings)
+        deliveries = new_r.select("delivery").distinct()
+        if deliveries.isEmpty():
+            return self.version()
+        old = self.version()
+        new = old + 1
+        rows = new_r.select("user_id", "movie_id", "rating", "rating_time", "loaded_at")
+        if old:
+            stored = changelog.current(self.spark, self._part("latest"), self.PAIR, upto=old, only=rows)
+            if stored is not None:
+                rows = stored.select(*rows.columns).unionByName(rows)
+        changelog.publish(latest_rating_per_pair(rows), self._part("latest"), new)
+        deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
+        return new
+
+    def latest(self) -> DataFrame:
+        """The current rating of every (user, movie) pair seen so far."""
+        v = self.version()
+        if not v:
+            raise ValueError("no delivery has been applied yet")
+        return changelog.current(self.spark, self._part("latest"), self.PAIR, upto=v)
+
+    def compact(self) -> None:
+        changelog.compact(self.spark, self._part("latest"), self.PAIR, upto=self.version())

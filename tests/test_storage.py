@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.plans import summaries
-from reelhouse.plans.incremental import MovieYearStore, UserProfileStore
+from reelhouse.plans.analysis import latest_user_ratings
+from reelhouse.plans.incremental import LatestRatingStore, MovieYearStore, UserProfileStore
 from reelhouse.plans.profiles import user_profile
 from reelhouse.sources.inputs import INPUT_SCHEMAS
 from reelhouse.sources.raw import load_raw, read_delivery
@@ -178,3 +179,18 @@ def test_compacted_stream_keeps_updating(spark):
     aggregates.run_aggregate_stream(spark, landing, out, ckpt, aggregates.movie_rating_state)
     got = {r.movie_id: (r.ratings_cnt, r.rated_cnt, r.last_rating_time) for r in aggregates.movie_ratings_view(spark, out).collect()}
     assert got == {10: (3, 3, 1577836800), 11: (2, 2, 1577836800), None: (1, 1, None)}
+
+
+def test_latest_rating_store_upserts_pairs(spark, data_root):
+    ratings = jobs.Layers(spark, f"{data_root}/odd").raw("ratings")
+    store = LatestRatingStore(spark, _scratch())
+    # Deliveries are whole UTC load days: hand over the earlier half of the
+    # days first, then everything (the applied days are skipped).
+    day = F.to_date("loaded_at")
+    cut = ratings.select(day.alias("d")).agg(F.percentile_approx(F.datediff("d", F.lit("1970-01-01")), 0.5)).first()[0]
+    early = ratings.where(F.datediff(day, F.lit("1970-01-01")) <= cut)
+    assert store.apply(early) == 1
+    store.compact()
+    assert store.apply(ratings) == 2
+    assert store.apply(ratings) == 2
+    assert _same(store.latest(), latest_user_ratings(ratings))
