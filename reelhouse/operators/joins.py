@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def merge_facts(
@@ -36,15 +35,3 @@ def bridge_join(df: DataFrame, bridge: DataFrame, key: str) -> DataFrame:
     """Many-to-many left join: a row counts in full towards each bridge row of
     its key; rows without a pair keep NULL bridge columns."""
     return df.join(bridge, key, "left")
-
-
-def null_safe_semi(df: DataFrame, keys_df: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` occurs in ``keys_df``, NULL matching NULL."""
-    k = keys_df.select(F.col(key).alias("_k")).distinct()
-    return df.join(k, df[key].eqNullSafe(k["_k"]), "left_semi")
-
-
-def null_safe_anti(df: DataFrame, keys_df: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` does not occur in ``keys_df`` (NULL = NULL)."""
-    k = keys_df.select(F.col(key).alias("_k")).distinct()
-    return df.join(k, df[key].eqNullSafe(k["_k"]), "left_anti")
