@@ -18,6 +18,7 @@ point leaves the previous version current and can simply be repeated.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,17 +88,24 @@ class DeliveryStore:
 
         Returns the new current version (unchanged when nothing is new).
         """
-        new_r, new_t = self._pending(ratings), self._pending(tags)
-        deliveries = new_r.select("delivery").union(new_t.select("delivery")).distinct()
-        if deliveries.isEmpty():
-            return self.version()
-        old = self.version()
-        new = old + 1
-        self._upsert("ratings_acc", rating_year_partials(new_r, self.entity), RATING_MERGE, old, new)
-        self._upsert("tags_acc", tag_year_partials(new_t, self.entity), TAG_MERGE, old, new)
-        self._after_merge(new_r, new_t, new)
-        deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
-        return new
+        # The pending rows (one delivery's worth) feed several writes; keep
+        # them for the duration of the apply (lost blocks are recomputed).
+        new_r = self._pending(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+        new_t = self._pending(tags).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            deliveries = new_r.select("delivery").union(new_t.select("delivery")).distinct()
+            if deliveries.isEmpty():
+                return self.version()
+            old = self.version()
+            new = old + 1
+            self._upsert("ratings_acc", rating_year_partials(new_r, self.entity), RATING_MERGE, old, new)
+            self._upsert("tags_acc", tag_year_partials(new_t, self.entity), TAG_MERGE, old, new)
+            self._after_merge(new_r, new_t, new)
+            deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
+            return new
+        finally:
+            new_r.unpersist()
+            new_t.unpersist()
 
     def _after_merge(self, new_r: DataFrame, new_t: DataFrame, new: int) -> None:
         """Hook for stores that maintain tables derived from the accumulators."""
@@ -184,20 +192,23 @@ class LatestRatingStore(DeliveryStore):
         super().__init__(spark, root, "user_id")
 
     def apply(self, ratings: DataFrame, tags: DataFrame | None = None) -> int:
-        new_r = self._pending(ratings)
-        deliveries = new_r.select("delivery").distinct()
-        if deliveries.isEmpty():
-            return self.version()
-        old = self.version()
-        new = old + 1
-        rows = new_r.select("user_id", "movie_id", "rating", "rating_time", "loaded_at")
-        if old:
-            stored = changelog.current(self.spark, self._part("latest"), self.PAIR, upto=old, only=rows)
-            if stored is not None:
-                rows = stored.select(*rows.columns).unionByName(rows)
-        changelog.publish(latest_rating_per_pair(rows), self._part("latest"), new)
-        deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
-        return new
+        new_r = self._pending(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            deliveries = new_r.select("delivery").distinct()
+            if deliveries.isEmpty():
+                return self.version()
+            old = self.version()
+            new = old + 1
+            rows = new_r.select("user_id", "movie_id", "rating", "rating_time", "loaded_at")
+            if old:
+                stored = changelog.current(self.spark, self._part("latest"), self.PAIR, upto=old, only=rows)
+                if stored is not None:
+                    rows = stored.select(*rows.columns).unionByName(rows)
+            changelog.publish(latest_rating_per_pair(rows), self._part("latest"), new)
+            deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
+            return new
+        finally:
+            new_r.unpersist()
 
     def latest(self) -> DataFrame:
         """The current rating of every (user, movie) pair seen so far."""
