@@ -66,6 +66,8 @@ def test_raw_loads_append_and_register(spark):
     assert raw.count() == 4
     assert sorted(tuple(r) for r in raw.distinct().collect()) == [("1", "0000101", "11"), ("2", "0000202", None)]
     assert spark.catalog.tableExists("rawtest_ods.links")
+    comments = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE rawtest_ods.links").collect()}
+    assert comments["imdbId"] == "IMDb id text"
 
 
 def test_typed_facts_from_raw_text(spark):
