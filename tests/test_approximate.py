@@ -1,12 +1,15 @@
 """The approximate figures stay within their stated error of the exact ones."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.functions.times import epoch_year
 
 
-def test_users_per_year_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_users_per_year_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     est = jobs.approx_users_per_year(spark, sf001)
     ratings = jobs.typed_ratings(spark, sf001).select("user_id", epoch_year("rating_time").alias("year"), F.lit(1).alias("r"))
     tags = jobs.typed_tags(spark, sf001).select("user_id", epoch_year("tag_time").alias("year"), F.lit(0).alias("r"))
@@ -23,15 +26,23 @@ def test_users_per_year_within_five_percent(spark, sf001):
             assert abs(e - x) <= 0.05 * x
 
 
-def test_movie_raters_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_movie_raters_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     est = jobs.approx_movie_raters(spark, sf001)
-    exact = jobs.movie_rating_stats(spark, sf001)
-    rows = est.join(exact.select("movie_id", "raters"), "movie_id").collect()
+    exact = (
+        jobs.typed_ratings(spark, sf001).where("movie_id IS NOT NULL AND user_id IS NOT NULL")
+        .groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"), F.count(F.lit(1)).alias("n"))
+    )
+    rows = est.join(exact, "movie_id", "full").collect()
     assert rows
+    assert all(r.ratings_cnt == r.n for r in rows)
     assert all(abs(r.raters_est - r.raters) <= 0.05 * r.raters for r in rows)
 
 
-def test_rating_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_quantiles_within_rank_error(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     est = jobs.approx_movie_rating_quantiles(spark, sf001)
     ratings = jobs.typed_ratings(spark, sf001).where("movie_id IS NOT NULL AND rating IS NOT NULL")
     checked = ratings.join(est, "movie_id").groupBy("movie_id", "ratings_cnt").agg(
@@ -49,7 +60,9 @@ def test_rating_quantiles_within_rank_error(spark, sf001):
         assert r.le90 >= (0.9 - 0.01) * n and r.lt90 <= (0.9 + 0.01) * n
 
 
-def test_top_tags_counts_and_membership(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_tags_counts_and_membership(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     est = {r.tag: r.uses_est for r in jobs.approx_top_tags(spark, sf001).collect()}
     usage = {r.tag: r.uses for r in jobs.tag_usage(spark, sf001).collect()}
     n = sum(usage.values())
