@@ -196,3 +196,11 @@ def test_latest_rating_store_upserts_pairs(spark, data_root):
     assert store.apply(ratings) == 2
     assert store.apply(ratings) == 2
     assert _same(store.latest(), latest_user_ratings(ratings))
+
+
+def test_raw_reads_crlf_and_short_rows(spark):
+    root = _scratch()
+    # Made-up delivery with Windows line ends, a byte-order mark and a short row.
+    path = _write(f"{root}/ratings.csv", '﻿userId,movieId,rating,timestamp\r\n"1","2","4.5","10"\r\n"3","4"\r\n')
+    rows = [tuple(r) for r in read_delivery(spark, path, "ratings").collect()]
+    assert rows == [("1", "2", "4.5", "10"), ("3", "4", None, None)]
