@@ -80,8 +80,14 @@ class DeliveryStore:
         return changelog.current(self.spark, self._part(name), self.keys, upto=version, only=only)
 
     def _upsert(self, name: str, changes: DataFrame, how: dict, old: int, new: int) -> None:
-        stored = self._current(name, old, only=changes) if old else None
-        changelog.publish(_merge(stored, changes, self.keys, how), self._part(name), new)
+        # The delivery's partials both select the stored rows and merge
+        # with them; keep them for the write.
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stored = self._current(name, old, only=changes) if old else None
+            changelog.publish(_merge(stored, changes, self.keys, how), self._part(name), new)
+        finally:
+            changes.unpersist()
 
     def apply(self, ratings: DataFrame, tags: DataFrame) -> int:
         """Merge every delivery in ``ratings``/``tags`` not applied before.
