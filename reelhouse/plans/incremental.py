@@ -71,10 +71,11 @@ class DeliveryStore:
         row = self.applied().agg(F.max("version").alias("v")).first()
         return row.v or 0
 
-    def _pending(self, rows: DataFrame) -> DataFrame:
+    def _pending(self, rows: DataFrame, applied: DataFrame | None = None) -> DataFrame:
         # The log has one row per applied delivery day, so it is broadcast.
+        done = (self.applied() if applied is None else applied).select("delivery")
         tagged = rows.withColumn("delivery", load_day("loaded_at"))
-        return tagged.join(F.broadcast(self.applied().select("delivery")), "delivery", "left_anti")
+        return tagged.join(F.broadcast(done), "delivery", "left_anti")
 
     def _current(self, name: str, version: int, only: DataFrame | None = None) -> DataFrame | None:
         return changelog.current(self.spark, self._part(name), self.keys, upto=version, only=only)
@@ -96,8 +97,9 @@ class DeliveryStore:
         """
         # The pending rows (one delivery's worth) feed several writes; keep
         # them for the duration of the apply (lost blocks are recomputed).
-        new_r = self._pending(ratings).persist(StorageLevel.MEMORY_AND_DISK)
-        new_t = self._pending(tags).persist(StorageLevel.MEMORY_AND_DISK)
+        applied = self.applied()
+        new_r = self._pending(ratings, applied).persist(StorageLevel.MEMORY_AND_DISK)
+        new_t = self._pending(tags, applied).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             deliveries = new_r.select("delivery").union(new_t.select("delivery")).distinct()
             if deliveries.isEmpty():
