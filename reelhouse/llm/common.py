@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,24 +93,23 @@ class KeyFilter:
     BITS = 1 << 24
 
     def __init__(self, keys: DataFrame):
-        place = F.pmod(F.xxhash64(keys[keys.columns[0]]), F.lit(self.BITS))
-        bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
-        words = (
-            keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word"))
-            .agg(F.bit_or(bit).alias("bits")).toPandas()
-        )
-        bits = np.zeros(self.BITS // 64, np.int64)
-        bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-        self.bits = bits
-
-    def passing(self, df: DataFrame, key: str) -> DataFrame:
-        """Rows of ``df`` whose key may be listed."""
-        bits = df.sparkSession.sparkContext.broadcast(self.bits)
-        places = df.withColumn("place", F.pmod(F.xxhash64(key), F.lit(self.BITS)))
-
-        @F.pandas_udf("boolean")
-        def listed(place: pd.Series) -> pd.Series:
-            p = place.to_numpy(np.int64)
-            return pd.Series((bits.value[p >> 6] >> (p & 63)) & 1 == 1)
-
-        return places.where(listed("place")).drop("place")
+        word, bit = F.expr(f"(key & {self.BITS - 1}) >> 6"), F.expr("shiftleft(1L, cast(key & 63 as int))")
+        words = keys.toDF("key").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        self.bits = np.zeros(self.BITS // 64, np.int64)
+        self.bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+
+    def test(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks that says which 64-bit keys may be listed."""
+        shared, last = spark.sparkContext.broadcast(self.bits), self.BITS - 1
+        return lambda keys: (shared.value[(keys & last) >> 6] >> (keys & 63)) & 1 == 1
+
+
+def maybe_in(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be in ``wanted``: all that are, and few others."""
+    passing = KeyFilter(wanted.select(F.xxhash64(column))).test(df.sparkSession)
+
+    @F.pandas_udf("boolean")
+    def listed(keys: pd.Series) -> pd.Series:
+        return pd.Series(passing(keys.to_numpy(np.int64)))
+
+    return df.where(listed(F.xxhash64(column)))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import KeyFilter, mixed, stored, table, word_hashes, word_runs
+from reelhouse.llm.common import maybe_in, mixed, stored, table, word_hashes, word_runs
 from reelhouse.llm.graph import components
 
 #: Hash functions, and values in a band: 160 values in 32 bands miss a pair
@@ -109,7 +109,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
             sets = [shingle_set(text, shingle) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": [digest(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    passing = KeyFilter(wanted).passing(docs, "doc_id")
+    passing = maybe_in(docs, wanted, "doc_id")
     sets = passing.mapInPandas(full_sets, "doc_id long, digest binary, shingles binary")
     return stored(sets.join(wanted, ["doc_id", "digest"], "left_semi").dropDuplicates(["digest"]).drop("doc_id"), "shingles")
 
