@@ -95,6 +95,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates; repeated rows stay once."""
+    ids = near_duplicates(docs, shingle, percent).groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    ids = stored(ids.where("doc_id is not null and (rows > 1 or not kept)"), "repeated")
+    repeated = docs.join(ids.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).union(repeated.select(*docs.columns))
+
+
 def _distinct_buckets(members: DataFrame) -> DataFrame:
     """(bucket, size) of the keys that several sets share; of keys with the same members, one."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("who"))

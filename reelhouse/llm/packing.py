@@ -11,6 +11,7 @@ a sequence, so the plan takes the same time for any number of documents.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -195,7 +196,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str, docs: DataFrame | None = None) -> DataFrame:
-    """All documents in sequences of at most 1024 tokens of a byte-level BPE file, each ended by id 2."""
-    docs = table(spark, folder, "documents") if docs is None else docs
-    return pack(token_pieces(docs, byte_vocabulary(tokenizer), 1024, 2), 1024)
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in sequences of at most 1024 tokens, each document ended by id 2."""
+    return pack_tokens(table(spark, folder, "documents"), tokenizer)
+
+
+def pack_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``docs`` in sequences of 1024 tokens of a byte-level BPE file, by default the one in ``TOKENIZER_DIR``."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack(token_pieces(docs, byte_vocabulary(path), 1024, 2), 1024)
