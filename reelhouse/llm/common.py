@@ -94,7 +94,7 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame):
         word, bit = F.expr(f"(key & {self.BITS - 1}) >> 6"), F.expr("shiftleft(1L, cast(key & 63 as int))")
-        words = keys.toDF("key").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        words = keys.toDF("key").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().to_pandas()
         self.bits = np.zeros(self.BITS // 64, np.int64)
         self.bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
 

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.common import held_out, mixed, stored, table, word_hashes
 
-#: Classes and words in a class: place 0 of class 0 stands for all other words.
-SIDE = 32
+#: Classes, and words in a class; class 0 stands for all words without a place.
+SIDE = 16
 #: Rows of weights for classes and for words within classes; rows sent as one.
 CLASS_ROWS, WORD_ROWS, SENT = 1 << 14, 1 << 15, 1 << 10
-#: Synchronous updates; one in so many words of each document is trained on.
-UPDATES, EVERY = 2, 10
+#: Synchronous updates, and the share of the documents that trains them.
+UPDATES, TRAINED = 2, 0.1
 #: A word with at least this share of all words is looked up in the tasks, so there are at most its inverse.
 COMMON = 2e-6
 END, START = np.uint64(0x1F0A7C15), np.uint64(0x2B5E9D33)
@@ -39,7 +39,7 @@ class Vocabulary:
 
     words: np.ndarray  # sorted hashes
     counts: np.ndarray
-    places: np.ndarray  # 1 to SIDE * SIDE - 1 for the most frequent, else 0
+    places: np.ndarray  # from SIDE to SIDE * SIDE - 1 for the most frequent, else 0
     tokens: int
     types: int
 
@@ -47,9 +47,9 @@ class Vocabulary:
     def of(cls, counts: DataFrame) -> Vocabulary:
         """From a stored table (word, n)."""
         tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        common = counts.where(F.col("n") >= COMMON * tokens).toPandas()
-        order = common.sort_values(["n", "word"], ascending=False).index[:SIDE * SIDE - 1]
-        common["place"] = pd.Series(np.arange(1, len(order) + 1), index=order).reindex(common.index).fillna(0)
+        common = counts.where(F.col("n") >= COMMON * tokens).toArrow().to_pandas()
+        order = common.sort_values(["n", "word"], ascending=False).index[:SIDE * (SIDE - 1)]
+        common["place"] = pd.Series(np.arange(SIDE, SIDE + len(order)), index=order).reindex(common.index).fillna(0)
         words = common["word"].to_numpy(np.int64).view(np.uint64)
         by_word = np.argsort(words)
         return cls(words[by_word], common["n"].to_numpy(np.int64)[by_word], common["place"].to_numpy(np.int32)[by_word], tokens, types)
@@ -89,34 +89,36 @@ class MaxEnt:
     def __init__(self, weights: np.ndarray | None = None):
         self.weights = np.zeros((CLASS_ROWS + WORD_ROWS, SIDE), np.float32) if weights is None else weights
 
-    def rows(self, found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight rows that score the classes, and the words within the true class."""
-        within = mixed(found + (places // SIDE).astype(np.uint64)[:, None])
-        return (mixed(found) % np.uint64(CLASS_ROWS)).astype(np.int64), (within % np.uint64(WORD_ROWS)).astype(np.int64) + CLASS_ROWS
+    def steps(self, found: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(weight rows, choice) that pick each word's class, then the word within a class that has several."""
+        yield (mixed(found) % np.uint64(CLASS_ROWS)).astype(np.int64), places // SIDE
+        placed = places > 0
+        within = mixed(found[placed] + (places[placed] // SIDE).astype(np.uint64)[:, None])
+        yield (within % np.uint64(WORD_ROWS)).astype(np.int64) + CLASS_ROWS, places[placed] % SIDE
 
     def _shares(self, rows: np.ndarray) -> np.ndarray:
-        scores = self.weights[rows[:, 0]]
+        scores = self.weights.take(rows[:, 0], axis=0)
         for column in rows.T[1:]:
-            scores += self.weights[column]
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
+            scores += self.weights.take(column, axis=0)
+        np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
         return scores / scores.sum(axis=1, keepdims=True)
 
     def log10(self, found: np.ndarray, places: np.ndarray) -> float:
         """The summed log10 probability of the places, given their features."""
         total = 0.0
         for at in range(0, len(places), 4096):
-            some = places[at:at + 4096]
-            for rows, goal in zip(self.rows(found[at:at + 4096], some), (some // SIDE, some % SIDE)):
-                shares = self._shares(rows)[np.arange(len(some)), goal]
-                total += float(np.log10(np.maximum(shares, 1e-30), dtype=np.float64).sum())
+            for rows, choice in self.steps(found[at:at + 4096], places[at:at + 4096]):
+                shares = self._shares(rows)[np.arange(len(choice)), choice]
+                total += float(np.log10(shares, dtype=np.float64).sum())
         return total
 
     def train(self, found: np.ndarray, places: np.ndarray, squares: np.ndarray, uses: np.ndarray, rate: float = 0.3) -> None:
         """One gradient step for a batch, each weight slowed by its past gradients."""
-        for rows, goal in zip(self.rows(found, places), (places // SIDE, places % SIDE)):
+        for rows, choice in self.steps(found, places):
+            if not len(rows):
+                continue
             error = self._shares(rows)
-            error[np.arange(len(goal)), goal] -= 1
+            error[np.arange(len(choice)), choice] -= 1
             flat = rows.ravel()
             order = np.argsort(flat, kind="stable")
             starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
@@ -139,11 +141,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
-    """The model after ``UPDATES`` updates, each from its own part of the documents."""
+    """The model after ``UPDATES`` updates, each from its own part of the documents.
+
+    Feature weights are fitted on a share ``TRAINED`` of the documents, drawn
+    by a hash of their text; the counts in ``vocabulary`` cover all of them.
+    """
     context = docs.sparkSession.sparkContext
     words, model = context.broadcast(vocabulary), MaxEnt()
     for update in range(UPDATES):
-        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update)
+        draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 * UPDATES / TRAINED
+        part = docs.select("text").where((draw >= update) & (draw < update + 1))
         results = part.mapInPandas(_local_training(context.broadcast(model.weights), words), "block int, task int, weights binary, uses binary")
         results = stored(results, "updates")
         # Two steps, so that no group holds the results of all tasks.
@@ -172,9 +179,8 @@ def _local_training(weights, words) -> Callable[[Iterator[pd.DataFrame]], Iterat
             for text in batch["text"]:
                 tokens = tokens_of(text)
                 places = words.value.look_up(tokens)[1]
-                picked = np.arange(int(tokens[0] % np.uint64(EVERY)), len(tokens), EVERY)
-                waiting.append((features(tokens, places)[picked], places[picked]))
-                size += len(picked)
+                waiting.append((features(tokens, places), places))
+                size += len(tokens)
                 if size >= 2048:
                     model.train(*map(np.concatenate, zip(*waiting)), squares, uses)
                     waiting, size = [], 0

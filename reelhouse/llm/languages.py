@@ -108,7 +108,7 @@ def learn_languages(docs: DataFrame, per_language: int = 5000) -> LanguageFilter
 
     counts = drawn.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    return LanguageFilters.of(counts.join(totals, "lang").where(F.col("n") >= COMMON * F.col("total")).select("lang", "gram").toPandas())
+    return LanguageFilters.of(counts.join(totals, "lang").where(F.col("n") >= COMMON * F.col("total")).select("lang", "gram").toArrow().to_pandas())
 
 
 def identify(filters: LanguageFilters, text: Column) -> Column:

@@ -174,7 +174,7 @@ def learn_field(docs: DataFrame, sample: int = 20_000) -> SkipChainField:
             yield pd.DataFrame(rows, columns=["doc", "place", "holds", "features", "label"])
 
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    return SkipChainField.learn(drawn.mapInPandas(label, "doc long, place int, holds string, features array<int>, label int").toPandas())
+    return SkipChainField.learn(drawn.mapInPandas(label, "doc long, place int, holds string, features array<int>, label int").toArrow().to_pandas())
 
 
 def personal_spans(field: SkipChainField, text: Column) -> Column:
