@@ -40,7 +40,10 @@ def balanced_shards(docs: DataFrame, links: list[str], shards: int = 16) -> Data
 def _turn(state: DataFrame, fair: float) -> tuple[DataFrame, int]:
     """One move of documents to the shard where most of their group is, and how many moved."""
     held = state.groupBy("_group", "_shard").agg(F.count("*").alias("_n"))
-    wishes = held.groupBy("_group").agg(F.max_by("_shard", F.struct("_n", F.xxhash64("_group", "_shard"))).alias("_goal"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")).where("_most < _all")
+    sizes = {row["_shard"]: row["_n"] for row in held.groupBy("_shard").agg(F.sum("_n").alias("_n")).collect()}
+    # Groups avoid shards that are full; equal choices are spread by a hash.
+    open_to = ~F.col("_shard").isin([s for s, n in sizes.items() if n > fair * (1 + SLACK)])
+    wishes = held.groupBy("_group").agg(F.max_by("_shard", F.struct(open_to, "_n", F.xxhash64("_group", "_shard"))).alias("_goal"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")).where("_most < _all")
     wishes = stored(wishes, "wishes")
     away = held.join(wishes, "_group").where("_shard <> _goal")
     flows = away.groupBy("_goal", "_shard").agg(F.sum("_n").alias("n")).collect()
