@@ -3,12 +3,12 @@
 Reports show means rounded half away from zero to two decimals.  Rounding a
 floating-point quotient is not exact (41/40 may land on either side of
 1.025), so every mean here is computed in integers: ratings become whole
-ten-thousandths of a star (exact for ratings with up to four decimals; the
+millionths of a star (exact for ratings with up to six decimals; the
 domain is half stars), stored two-decimal means become whole hundredths, and
 the rounded quotient comes from integer division.  Only the final
 hundredths are divided by 100.0 for output.
 
-Sums are 64-bit: a group would need about 10^14 ratings to overflow, and
+Sums are 64-bit: a group would need about 10^12 ratings to overflow, and
 an overflow raises an error rather than wrapping.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNITS = 10_000
+UNITS = 1_000_000
 HUNDRED = 100
 
 
@@ -26,8 +26,9 @@ def _col(c: Column | str) -> Column:
 
 
 def rating_units(rating: Column | str) -> Column:
-    """A rating as a whole number of ten-thousandths of a star (NULL kept)."""
-    return F.round(_col(rating) * UNITS).cast("long")
+    """A rating as a whole number of millionths of a star; NULL for NULL, NaN and infinity."""
+    r = _col(rating)
+    return F.when(F.abs(r) < float("inf"), F.round(r * UNITS).cast("long"))
 
 
 def hundredths(mean: Column | str) -> Column:
@@ -67,9 +68,9 @@ def r2_ratio(part: Column, whole: Column) -> Column:
 
 
 def r2_mean(rating: Column | str) -> Column:
-    """Aggregate: R2 of the mean of the non-NULL values, NULL when there are none."""
-    r = _col(rating)
-    return r2_mean_of_units(F.sum(rating_units(r)), F.count(r))
+    """Aggregate: R2 of the mean of the finite values, NULL when there are none."""
+    units = rating_units(rating)
+    return r2_mean_of_units(F.sum(units), F.count(units))
 
 
 def r2_weighted_mean(mean: Column | str, weight: Column | str) -> Column:

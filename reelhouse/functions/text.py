@@ -58,10 +58,11 @@ def lenient_long(c: Column | str, source_type: str) -> Column:
 
 
 def lenient_double(c: Column | str, source_type: str) -> Column:
-    """Cast to double; strings are trimmed and unparsable text becomes NULL."""
+    """Cast to double; of strings only plain decimal numbers count, others become NULL."""
     c = _col(c)
     if source_type == "string":
-        return F.trim(c).try_cast("double")
+        text = F.trim(c)
+        return F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), text.try_cast("double"))
     return c.try_cast("double")
 
 

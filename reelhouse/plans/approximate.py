@@ -1,38 +1,43 @@
 """Approximate dashboard figures: sketches that merge map-side, so neither
-a hot movie nor a busy year concentrates rows in one task."""
+a hot movie nor a busy year concentrates rows in one task.  A sketch of few
+users is a short list and only grows with them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_year
 from reelhouse.operators.windows import top_k
 
-# HyperLogLog++ relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have 2 ** SKETCH_BITS cells: a standard error of 0.8%.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_users_per_year(ratings: DataFrame, tags: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+
+def approx_users_per_year(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Estimated distinct raters, taggers and active users per year."""
     r = ratings.select("user_id", epoch_year("rating_time").alias("year"), F.lit(True).alias("rated"))
     t = tags.select("user_id", epoch_year("tag_time").alias("year"), F.lit(False).alias("rated"))
     events = r.unionByName(t).where(F.col("user_id").isNotNull() & F.col("year").isNotNull())
     return events.groupBy("year").agg(
-        F.approx_count_distinct(F.when(F.col("rated"), F.col("user_id")), rsd).cast("double").alias("raters_est"),
-        F.approx_count_distinct(F.when(~F.col("rated"), F.col("user_id")), rsd).cast("double").alias("taggers_est"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"),
+        _distinct(F.when(F.col("rated"), F.col("user_id"))).alias("raters_est"),
+        _distinct(F.when(~F.col("rated"), F.col("user_id"))).alias("taggers_est"),
+        _distinct("user_id").alias("users_est"),
     )
 
 
-def approx_movie_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_movie_raters(ratings: DataFrame) -> DataFrame:
     """Exact rating rows and estimated distinct raters per movie."""
     keyed = ratings.where(F.col("movie_id").isNotNull() & F.col("user_id").isNotNull())
     return keyed.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters_est"),
+        _distinct("user_id").alias("raters_est"),
     )
 
 

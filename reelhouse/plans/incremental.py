@@ -7,7 +7,9 @@ plus a log of applied deliveries.  Applying deliveries merges their partial
 aggregates into the accumulators of the (year, entity) keys they touch and
 upserts only those rows; deliveries already in the log are skipped, so
 applying one twice has no effect.  Two-decimal means are derived from the
-exact sums, never merged from rounded means.
+exact sums, never merged from rounded means.  The log keeps each day's row
+count: if a day comes again with other rows, ``DeliveryChanged`` is raised, as
+its new rows could not be told from those already merged.
 
 Accumulators and profiles are keyed change logs
 (``reelhouse.sources.changelog``): every apply is one batch, numbered by
@@ -39,6 +41,10 @@ RATING_MERGE = {
 TAG_MERGE = {"tags_cnt": F.sum, "min_tag_time": F.min, "max_tag_time": F.max}
 
 
+class DeliveryChanged(ValueError):
+    """Raised when a load day that was applied before arrives with more or fewer rows."""
+
+
 def _merge(old: DataFrame | None, new: DataFrame, keys: list[str], how: dict) -> DataFrame:
     both = new if old is None else old.select(*new.columns).unionByName(new)
     return both.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in how.items()])
@@ -61,9 +67,9 @@ class DeliveryStore:
         return f"{self.root}/applied"
 
     def applied(self) -> DataFrame:
-        """Applied deliveries: (delivery date, version that applied it)."""
+        """Applied deliveries: (delivery date, its rows, version that applied it)."""
         if not path_exists(self.spark, self._log):
-            return self.spark.createDataFrame([], "delivery date, version int")
+            return self.spark.createDataFrame([], "delivery date, rows bigint, version int")
         return self.spark.read.parquet(self._log)
 
     def version(self) -> int:
@@ -71,11 +77,21 @@ class DeliveryStore:
         row = self.applied().agg(F.max("version").alias("v")).first()
         return row.v or 0
 
-    def _pending(self, rows: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-        # The log has one row per applied delivery day, so it is broadcast.
-        done = (self.applied() if applied is None else applied).select("delivery")
+    def _pending(self, rows: DataFrame, applied: DataFrame) -> DataFrame:
         tagged = rows.withColumn("delivery", load_day("loaded_at"))
-        return tagged.join(F.broadcast(done), "delivery", "left_anti")
+        return tagged.join(applied.select("delivery"), "delivery", "left_anti")
+
+    def _new_deliveries(self, applied: DataFrame, *feeds: DataFrame) -> DataFrame:
+        """(delivery, rows) of the days not applied yet, after checking the others."""
+        days = feeds[0].select(load_day("loaded_at").alias("delivery"))
+        for feed in feeds[1:]:
+            days = days.unionByName(feed.select(load_day("loaded_at").alias("delivery")))
+        days = days.groupBy("delivery").agg(F.count(F.lit(1)).alias("rows"))
+        before = applied.select("delivery", F.col("rows").alias("before"))
+        changed = days.join(before, "delivery").where("rows <> before").orderBy("delivery").first()
+        if changed:
+            raise DeliveryChanged(f"{changed.delivery} was applied with {changed.before} rows and now has {changed.rows}")
+        return days.join(before, "delivery", "left_anti")
 
     def _current(self, name: str, version: int, only: DataFrame | None = None) -> DataFrame | None:
         return changelog.current(self.spark, self._part(name), self.keys, upto=version, only=only)
@@ -98,10 +114,10 @@ class DeliveryStore:
         # The pending rows (one delivery's worth) feed several writes; keep
         # them for the duration of the apply (lost blocks are recomputed).
         applied = self.applied()
+        deliveries = self._new_deliveries(applied, ratings, tags)
         new_r = self._pending(ratings, applied).persist(StorageLevel.MEMORY_AND_DISK)
         new_t = self._pending(tags, applied).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            deliveries = new_r.select("delivery").union(new_t.select("delivery")).distinct()
             if deliveries.isEmpty():
                 return self.version()
             old = self.version()
@@ -200,9 +216,10 @@ class LatestRatingStore(DeliveryStore):
         super().__init__(spark, root, "user_id")
 
     def apply(self, ratings: DataFrame, tags: DataFrame | None = None) -> int:
-        new_r = self._pending(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+        applied = self.applied()
+        deliveries = self._new_deliveries(applied, ratings)
+        new_r = self._pending(ratings, applied).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            deliveries = new_r.select("delivery").distinct()
             if deliveries.isEmpty():
                 return self.version()
             old = self.version()

@@ -179,8 +179,9 @@ def activity_reconciliation(
         return df.agg(F.lit(name).alias("check"), F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("actual"))
 
     def last_cumsum(name: str, col: str) -> DataFrame:
-        latest = year_info.where(F.col("year").isNotNull())
-        return latest.agg(F.lit(name).alias("check"), F.max_by(col, "year").cast("long").alias("actual"))
+        # Undated rows are summed before the first year.
+        latest = F.max_by(col, F.struct("year"))
+        return year_info.agg(F.lit(name).alias("check"), F.coalesce(latest, F.lit(0)).cast("long").alias("actual"))
 
     def expected(df: DataFrame, names: list[str]) -> DataFrame:
         per_check = F.explode(F.array(*[F.lit(n) for n in names])).alias("check")

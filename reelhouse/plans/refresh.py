@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.plans import dimensions, facts, profiles, quality, reports, summaries
+from reelhouse.plans import comments, dimensions, facts, profiles, quality, reports, summaries
 from reelhouse.session import shared_root, use_utc
 from reelhouse.sources.warehouse import Warehouse
 
@@ -93,7 +93,9 @@ def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) ->
     stored: dict[str, DataFrame] = {}
     build = _builders(stored, inputs)
     for layer, table in TABLES:
-        stored[table] = warehouse.replace(layer, table, build[table]())
+        built = build[table]()
+        notes = {name: comments.column_comment(name) for name in built.columns}
+        stored[table] = warehouse.replace(layer, table, built, comments.TABLES[table], notes)
 
     checks = warehouse.replace(
         "ads",

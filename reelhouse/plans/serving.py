@@ -17,13 +17,15 @@ TEXT_WIDTHS = {
 }
 
 # Column types for the serving tables when Spark creates them over JDBC.
+# Date-times are left to the database's dialect: MySQL's is DATETIME, while its
+# TIMESTAMP ends in 2038.
 CREATE_TYPES = {
-    "report_year_ratings": "year TIMESTAMP",
+    "report_year_ratings": None,
     "report_genre_counts": "genre CHAR(20)",
     "report_top_movies": "title CHAR(200), genres CHAR(200), movie_ratings_dist VARCHAR(200)",
-    "report_year_users": "year TIMESTAMP",
+    "report_year_users": None,
     "report_year_user_status": None,
-    "report_top_users": "user_last_rating_time TIMESTAMP, user_last_tag_time TIMESTAMP",
+    "report_top_users": None,
 }
 
 

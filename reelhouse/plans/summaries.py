@@ -27,7 +27,7 @@ def rating_year_partials(ratings: DataFrame, entity: str) -> DataFrame:
     and the first and last rating time.  Mergeable across deliveries."""
     return ratings.groupBy(epoch_year("rating_time").alias("year"), entity).agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
-        F.count("rating").alias("rated_cnt"),
+        F.count(rating_units("rating")).alias("rated_cnt"),
         F.sum(rating_units("rating")).alias("ratings_units"),
         F.min("rating_time").alias("min_rating_time"),
         F.max("rating_time").alias("max_rating_time"),
@@ -116,7 +116,7 @@ def rating_year_partials_of_cells(cells: DataFrame, entity: str) -> DataFrame:
     """``rating_year_partials`` computed from rating cells."""
     return cells.groupBy("year", entity).agg(
         F.sum("n").alias("ratings_cnt"),
-        F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col("n"))), F.lit(0).cast("long")).alias("rated_cnt"),
+        F.coalesce(F.sum(F.when(rating_units("rating").isNotNull(), F.col("n"))), F.lit(0).cast("long")).alias("rated_cnt"),
         F.sum(rating_units("rating") * F.col("n")).alias("ratings_units"),
         F.min("min_rating_time").alias("min_rating_time"),
         F.max("max_rating_time").alias("max_rating_time"),

@@ -1,8 +1,7 @@
 """Publishing the reports to a relational serving database over JDBC.
 
-Every selected report is first stored in the warehouse, then converted to
-its serving types, and only then is its serving table truncated and
-reloaded, by a single writer per table.  The row count read back must equal
+Every selected report is converted to its serving types and stored in that
+form, and only then is its serving table truncated and reloaded, by a single writer per table.  The row count read back must equal
 the report's.  Failures are collected per report and raised together; an
 unknown report name is rejected before anything is written.
 """
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans.reports import REPORTS
 from reelhouse.plans.serving import CREATE_TYPES, serving_conform
+from reelhouse.session import fresh_dir
 
 
 class ExportFailed(RuntimeError):
@@ -59,9 +59,12 @@ def export_reports(
     results, failures = [], {}
     for name in chosen:
         try:
-            report = stored_reports[name]
+            # A value that the serving table cannot hold fails here, before the table is touched.
+            path = fresh_dir(spark, f"export-{name}")
+            serving_conform(stored_reports[name], name).write.parquet(path)
+            report = spark.read.parquet(path)
             expected = report.count()
-            jdbc_reload(serving_conform(report, name), url, name, properties, CREATE_TYPES[name])
+            jdbc_reload(report, url, name, properties, CREATE_TYPES[name])
             read_back = spark.read.jdbc(url, name, properties=dict(properties)).count()
             if read_back != expected:
                 raise ExportFailed(f"{name}: read back {read_back} rows, expected {expected}")

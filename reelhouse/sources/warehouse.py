@@ -76,11 +76,13 @@ class Warehouse:
         if self.spark.catalog.tableExists(f"{self.database(layer)}.{table}"):
             self.spark.catalog.refreshTable(ident)
 
-    def replace(self, layer: str, table: str, df: DataFrame, comment: str = "") -> DataFrame:
+    def replace(
+        self, layer: str, table: str, df: DataFrame, comment: str = "", column_comments: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Replace a table in full and return it read back from storage."""
         path = self.location(layer, table)
         df.write.mode("overwrite").parquet(path)
-        self.register_table(layer, table, self.spark.read.parquet(path).schema, comment)
+        self.register_table(layer, table, self.spark.read.parquet(path).schema, comment, column_comments)
         self._refresh(layer, table)
         return self.read(layer, table)
 

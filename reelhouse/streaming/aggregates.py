@@ -28,7 +28,7 @@ def year_rating_state(rows: DataFrame) -> DataFrame:
     """Per rating year: rows, non-NULL ratings and their exact sum in rating units."""
     return rows.groupBy(epoch_year("rating_time").alias("year")).agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
-        F.count("rating").alias("rated_cnt"),
+        F.count(rating_units("rating")).alias("rated_cnt"),
         F.sum(rating_units("rating")).alias("ratings_units"),
     )
 
@@ -37,7 +37,7 @@ def movie_rating_state(rows: DataFrame) -> DataFrame:
     """Per movie: rows, non-NULL ratings, exact sum and latest rating time."""
     return rows.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings_cnt"),
-        F.count("rating").alias("rated_cnt"),
+        F.count(rating_units("rating")).alias("rated_cnt"),
         F.sum(rating_units("rating")).alias("ratings_units"),
         F.max("rating_time").alias("last_rating_time"),
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelhouse import jobs
 from reelhouse.plans import summaries
 from reelhouse.plans.analysis import latest_user_ratings
-from reelhouse.plans.incremental import LatestRatingStore, MovieYearStore, UserProfileStore
+from reelhouse.plans.incremental import DeliveryChanged, LatestRatingStore, MovieYearStore, UserProfileStore
 from reelhouse.plans.profiles import user_profile
+from reelhouse.plans.refresh import refresh_warehouse
 from reelhouse.sources.inputs import INPUT_SCHEMAS
 from reelhouse.sources.raw import load_raw, read_delivery
 from reelhouse.sources.warehouse import Warehouse
@@ -183,6 +184,36 @@ def test_compacted_stream_keeps_updating(spark):
     assert got == {10: (3, 3, 1577836800), 11: (2, 2, 1577836800), None: (1, 1, None)}
 
 
+def test_over_long_title_never_reaches_the_serving_table(spark, monkeypatch):
+    from reelhouse.sources import jdbc
+
+    loaded = []
+    monkeypatch.setattr(jdbc, "jdbc_reload", lambda *args: loaded.append(args))
+    report = spark.createDataFrame([("x" * 201, "Drama", "4.0(1)")], "title string, genres string, movie_ratings_dist string")
+    with pytest.raises(jdbc.ExportFailed, match="longer than 200"):
+        jdbc.export_reports(spark, {"report_top_movies": report}, "jdbc:none", {}, "report_top_movies")
+    assert loaded == []
+
+
+def test_rest_of_an_applied_day_is_refused(spark):
+    ratings, tags = _events(spark)
+    store = MovieYearStore(spark, _scratch())
+    half = ratings.limit(1)
+    store.apply(half, tags.where("false"))
+    with pytest.raises(DeliveryChanged):
+        store.apply(ratings, tags)
+    assert store.apply(half, tags.where("false")) == 1
+
+
+def test_refresh_of_empty_inputs_gives_commented_tables(spark):
+    inputs = {name: spark.createDataFrame([], schema) for name, schema in INPUT_SCHEMAS.items()}
+    warehouse = Warehouse(spark, _scratch(), name="empty_inputs")
+    counts = {r.table: r.row_count for r in refresh_warehouse(inputs, warehouse).collect()}
+    assert len(counts) == 18 and set(counts.values()) == {0}
+    columns = spark.catalog.listColumns("empty_inputs_dws.movie_year_summary")
+    assert {c.name: c.description for c in columns}["avg_ratings"] == "Mean rating"
+
+
 def test_latest_rating_store_upserts_pairs(spark, data_root):
     ratings = jobs.Layers(spark, f"{data_root}/odd").raw("ratings")
     store = LatestRatingStore(spark, _scratch())
