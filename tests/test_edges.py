@@ -25,7 +25,7 @@ def test_empty_inputs_give_empty_layers(spark):
     ).collect()
     by_check = {r.check: r for r in checks}
     assert by_check["ratings_in_movie_years"].ok and by_check["ratings_in_movie_years"].expected == 0
-    assert by_check["last_cumsum_ratings"].actual is None
+    assert by_check["last_cumsum_ratings"].ok and by_check["last_cumsum_ratings"].actual == 0
 
 
 def test_null_keys_stay_separate_groups(spark):
