@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import (
-    analysis, approximate, dimensions, facts, profiles, quality, refresh, reports, serving, summaries, trends,
+    analysis, approximate, dictionary, dimensions, facts, incremental, profiles, quality, refresh, reports, serving,
+    summaries, trends,
 )
 from reelhouse.session import fresh_dir, use_utc
 from reelhouse.sources.inputs import read_input, read_inputs
@@ -192,7 +193,7 @@ def report_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
 def report_top_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 most rated movies with title, genres, mean, count and histogram."""
     layers = Layers(spark, folder)
-    return reports.report_top_movies(layers.movie_info, layers.dimension)
+    return reports.report_top_movies(reports.most_rated_movies(layers.movie_years, layers.ratings), layers.dimension)
 
 
 def report_year_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,14 +244,22 @@ def serving_top_users(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality checks
 
 
-def rating_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating rows breaking a validation rule, with the first rule broken."""
-    return quality.rating_quarantine(Layers(spark, folder).raw("ratings"))
+def rating_quarantine(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stores clean and unusable rating rows; returns the unusable ones with the first rule broken."""
+    split = quality.split_ratings(Layers(spark, folder).raw("ratings"))
+    return quality.store_split(warehouse or new_warehouse(spark), "ratings", *split)
 
 
-def tag_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Tag rows breaking a validation rule, with the first rule broken."""
-    return quality.tag_quarantine(Layers(spark, folder).raw("tags"))
+def tag_quarantine(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stores clean and unusable tag rows; returns the unusable ones with the first rule broken."""
+    split = quality.split_tags(Layers(spark, folder).raw("tags"))
+    return quality.store_split(warehouse or new_warehouse(spark), "tags", *split)
+
+
+def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day: rows, unusable rows, repeats and days since the delivery before."""
+    layers = Layers(spark, folder)
+    return quality.delivery_log(layers.raw("ratings"), layers.raw("tags"))
 
 
 def link_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,8 +391,10 @@ def user_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_user_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rating of each user for each movie (re-ratings replace)."""
-    return analysis.latest_user_ratings(Layers(spark, folder).raw("ratings"))
+    """Current rating of each user for each movie (re-ratings replace), kept in a store."""
+    ratings = Layers(spark, folder).raw("ratings")
+    store = incremental.LatestRatingStore(spark, fresh_dir(spark, "latest_ratings"))
+    return store.latest() if store.apply(ratings) else analysis.latest_user_ratings(ratings)
 
 
 def genre_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,3 +482,10 @@ def warehouse_refresh(spark: SparkSession, folder: str, warehouse: Warehouse | N
     """Rebuild every stored layer from the inputs; (table, row_count) per table."""
     use_utc(spark)
     return refresh.refresh_warehouse(read_inputs(spark, folder), warehouse or new_warehouse(spark))
+
+
+def warehouse_dictionary(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every column of every stored table with type and comments, after a refresh from the inputs."""
+    warehouse = warehouse or new_warehouse(spark)
+    warehouse_refresh(spark, folder, warehouse)
+    return dictionary.warehouse_dictionary(warehouse)

@@ -24,17 +24,18 @@ TABLES = {
 }
 
 COLUMNS = {
-    "user_id": "User",
-    "movie_id": "Movie",
+    "user_id": "Who rated or tagged",
+    "movie_id": "Number of the movie in the catalog",
     "rating": "Stars, 0.5 to 5",
     "rating_time": "When the rating was made, epoch seconds",
     "tag": "Tag text as written",
     "tag_time": "When the tag was set, epoch seconds",
-    "title": "Movie title",
+    "loaded_at": "When the row's delivery landed",
+    "title": "Movie title with its release year",
     "imdb_id": "First external id",
     "tmdb_id": "Second external id",
     "genres": "Genres of the movie, joined by |",
-    "genre": "Genre",
+    "genre": "One of the movie's genres, or the marker of movies without any",
     "year": "Calendar year, UTC",
     "last_i_year": "1 for the user's latest active year, 2 for the one before, and so on",
     "movie_ratings_dist": "Rating values with their counts, ascending",
@@ -61,8 +62,8 @@ MEASURES = {
     "max_rating_time": "Last rating",
     "min_tag_time": "First tag",
     "max_tag_time": "Last tag",
-    "ratings_cnt": "Ratings",
-    "tags_cnt": "Tags",
+    "ratings_cnt": "Number of ratings",
+    "tags_cnt": "Number of tags",
 }
 SPANS = {"_all": "", "_last1year": ", latest active year", "_last3year": ", latest three active years"}
 

@@ -38,10 +38,10 @@ def user_profile(user_years: DataFrame) -> DataFrame:
     )
 
 
-def movie_profile(movie_years: DataFrame, rating_dist: DataFrame, tag_dist: DataFrame) -> DataFrame:
+def movie_totals(movie_years: DataFrame) -> DataFrame:
     """Per active movie (NULL movie one group): weighted mean (0 if unrated),
-    counts, both distribution texts ('-' when none) and first and last times."""
-    rolled = movie_years.groupBy("movie_id").agg(
+    counts and first and last times, as numbers."""
+    return movie_years.groupBy("movie_id").agg(
         F.coalesce(r2_weighted_mean("avg_ratings", "ratings_cnt"), F.lit(0.0)).alias("movie_avg_ratings"),
         sum_or_zero("ratings_cnt").alias("movie_ratings_cnt"),
         F.min("min_rating_time").alias("_min_r"),
@@ -50,7 +50,11 @@ def movie_profile(movie_years: DataFrame, rating_dist: DataFrame, tag_dist: Data
         F.min("min_tag_time").alias("_min_t"),
         F.max("max_tag_time").alias("_max_t"),
     )
-    joined = attach(attach(rolled, rating_dist, "movie_id"), tag_dist, "movie_id")
+
+
+def movie_profile(movie_years: DataFrame, rating_dist: DataFrame, tag_dist: DataFrame) -> DataFrame:
+    """``movie_totals`` with both distribution texts; what is missing shows as '-'."""
+    joined = attach(attach(movie_totals(movie_years), rating_dist, "movie_id"), tag_dist, "movie_id")
     return joined.select(
         "movie_id",
         "movie_avg_ratings",

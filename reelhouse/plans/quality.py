@@ -3,12 +3,14 @@ duplicates, orphans, catalog gaps, time-domain checks and reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import GENRES, NO_GENRES, id_parses, split_items
-from reelhouse.functions.times import epoch_year, timestamp_seconds_of, timestamp_year
+from reelhouse.functions.times import epoch_year, load_day, timestamp_seconds_of, timestamp_year
 from reelhouse.operators.aggregates import counts_by
+from reelhouse.plans.comments import column_comment
+from reelhouse.sources.warehouse import Warehouse
 
 # The valid rating values: half stars from 0.5 to 5.0.
 RATING_VALUES = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -63,14 +65,12 @@ def split_tags(tags: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(tags.select("user_id", "movie_id", "tag", "tag_time", "loaded_at"), _tag_rules())
 
 
-def rating_quarantine(ratings: DataFrame) -> DataFrame:
-    """Rating rows that break a rule, repeats kept, with the first rule broken."""
-    return split_ratings(ratings)[1]
-
-
-def tag_quarantine(tags: DataFrame) -> DataFrame:
-    """Tag rows that break a rule, repeats kept, with the first rule broken."""
-    return split_tags(tags)[1]
+def store_split(warehouse: Warehouse, feed: str, clean: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Replace the tables ``clean_<feed>`` and ``quarantined_<feed>``; returns the latter, read back."""
+    notes = {name: column_comment(name) for name in clean.columns}
+    warehouse.replace("dwd", f"clean_{feed}", clean, f"Usable {feed}, repeats kept", notes)
+    notes["reason"] = "First rule that the row breaks"
+    return warehouse.replace("dwd", f"quarantined_{feed}", quarantined, f"Unusable {feed}, repeats kept", notes)
 
 
 def link_cast_failures(links: DataFrame) -> DataFrame:
@@ -163,6 +163,35 @@ def rating_time_domain(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     return counts_by(r.unionByName(t), ["source", "event_year", "load_year"], "rows")
 
 
+def delivery_log(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per UTC load day: rows, unusable rows and repeated events of
+    each feed, and the days since the delivery before.
+
+    An event (all columns but the load time; NULLs equal) belongs to the day
+    that first brought it; every further row of it is a repeat.
+    """
+    day = load_day("loaded_at").alias("load_day")
+
+    def per_day(rows: DataFrame, kind: str, rules: list[tuple[str, Column]]) -> DataFrame:
+        event = [c for c in rows.columns if c != "loaded_at"]
+        totals = rows.groupBy(day).agg(
+            F.count(F.lit(1)).alias(f"{kind}_cnt"), F.count_if(first_broken_rule(rules).isNotNull()).alias(f"bad_{kind}")
+        )
+        first_seen = rows.groupBy(*event).agg(F.min(day).alias("load_day"))
+        joined = totals.join(counts_by(first_seen, ["load_day"], "_new"), "load_day", "left")
+        repeats = F.col(f"{kind}_cnt") - F.coalesce("_new", F.lit(0))
+        return joined.withColumn(f"repeated_{kind}", repeats).drop("_new")
+
+    r = per_day(ratings.select("user_id", "movie_id", "rating", "rating_time", "loaded_at"), "ratings", _rating_rules())
+    t = per_day(tags.select("user_id", "movie_id", "tag", "tag_time", "loaded_at"), "tags", _tag_rules())
+    counts = ["ratings_cnt", "tags_cnt", "bad_ratings", "bad_tags", "repeated_ratings", "repeated_tags"]
+    # The window holds one row per delivery day.
+    previous = F.lag("load_day").over(Window.orderBy("load_day"))
+    return r.join(t, "load_day", "full").fillna(0, counts).select(
+        "load_day", *counts, F.datediff("load_day", previous).alias("days_since_previous")
+    )
+
+
 def activity_reconciliation(
     ratings: DataFrame,
     tags: DataFrame,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.times import year_digits, year_label
+from reelhouse.functions.times import MISSING, year_digits, year_label
+from reelhouse.operators.aggregates import value_histogram
+from reelhouse.operators.joins import attach
 from reelhouse.operators.windows import top_k
+from reelhouse.plans.profiles import movie_totals
 
 TOP_MOVIES = 10
 TOP_USERS = 100
@@ -39,15 +42,26 @@ def report_genre_counts(genre_info: DataFrame) -> DataFrame:
     return genre_info.select("genre", "genre_movies_cnt", "genre_avg_ratings", "genre_ratings_cnt", "genre_tags_cnt")
 
 
+def _most_rated(movies: DataFrame, k: int) -> DataFrame:
+    """The k rows with most ratings; ties by id, NULL first."""
+    return top_k(movies, [F.col("movie_ratings_cnt").desc(), F.col("movie_id").asc_nulls_first()], k)
+
+
+def most_rated_movies(movie_years: DataFrame, ratings: DataFrame, k: int = TOP_MOVIES) -> DataFrame:
+    """The k most rated movies with mean, count and histogram; histograms are
+    built for these movies only, so the broadcast side has k rows at most."""
+    totals = movie_totals(movie_years).select("movie_id", "movie_avg_ratings", "movie_ratings_cnt")
+    top = _most_rated(totals, k)
+    theirs = ratings.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    dist = value_histogram(theirs, "movie_id", "rating", "movie_ratings_dist")
+    return attach(top, dist, "movie_id", {"movie_ratings_dist": MISSING})
+
+
 def report_top_movies(movie_info: DataFrame, dimension: DataFrame, k: int = TOP_MOVIES) -> DataFrame:
     """The k most rated movies (by count; ties by id, NULL first), then their
     titles and genres.  The limit runs before the join, as a distributed
     take-ordered; several link rows repeat a movie."""
-    top = top_k(
-        movie_info.select("movie_id", "movie_avg_ratings", "movie_ratings_cnt", "movie_ratings_dist"),
-        [F.col("movie_ratings_cnt").desc(), F.col("movie_id").asc_nulls_first()],
-        k,
-    )
+    top = _most_rated(movie_info.select("movie_id", "movie_avg_ratings", "movie_ratings_cnt", "movie_ratings_dist"), k)
     names = dimension.select("movie_id", "title", "genres")
     return top.join(names, "movie_id", "left").select(
         "movie_id", "title", "genres", "movie_avg_ratings", "movie_ratings_cnt", "movie_ratings_dist"

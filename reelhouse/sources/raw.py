@@ -15,10 +15,10 @@ from reelhouse.sources.warehouse import Warehouse
 
 # Positional column names of each delivered file, with their meaning.
 RAW_LAYOUTS = {
-    "ratings": {"userId": "user id", "movieId": "movie id", "rating": "stars, 0.5 to 5.0", "times": "epoch seconds"},
-    "tags": {"userId": "user id", "movieId": "movie id", "tag": "free text tag", "times": "epoch seconds"},
-    "movies": {"movieId": "movie id", "title": "title with release year", "genres": "genres joined by |"},
-    "links": {"movieId": "movie id", "imdbId": "IMDb id text", "tmdbId": "TMDB id text"},
+    "ratings": {"userId": "who rated", "movieId": "movie that was rated", "rating": "stars, 0.5 to 5.0", "times": "epoch seconds"},
+    "tags": {"userId": "who tagged", "movieId": "movie that was tagged", "tag": "free text tag", "times": "epoch seconds"},
+    "movies": {"movieId": "number of the movie in the catalog", "title": "title with release year", "genres": "genres joined by |"},
+    "links": {"movieId": "number of the movie in the catalog", "imdbId": "IMDb id text", "tmdbId": "TMDB id text"},
 }
 RAW_COMMENTS = {
     "ratings": "rating events as delivered",
@@ -64,6 +64,11 @@ def read_delivery(
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_LAYOUTS[name]])
 
 
+def register_raw(warehouse: Warehouse, name: str) -> None:
+    """Register the raw table ``name`` with its comments, if missing."""
+    warehouse.register_table("ods", name, raw_schema(name), RAW_COMMENTS[name], RAW_LAYOUTS[name])
+
+
 def load_raw(
     warehouse: Warehouse, name: str, path: str, escape: str = '"', multiline: bool | None = None
 ) -> DataFrame:
@@ -71,6 +76,6 @@ def load_raw(
     return the raw table."""
     if name not in RAW_LAYOUTS:
         raise ValueError(f"unknown raw feed {name!r}")
-    warehouse.register_table("ods", name, raw_schema(name), RAW_COMMENTS[name], RAW_LAYOUTS[name])
+    register_raw(warehouse, name)
     warehouse.append("ods", name, read_delivery(warehouse.spark, path, name, escape, multiline))
     return warehouse.read("ods", name)
