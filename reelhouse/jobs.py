@@ -10,12 +10,13 @@ single report can be recomputed on its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import (
-    analysis, approximate, dictionary, dimensions, facts, incremental, profiles, quality, refresh, reports, serving,
-    summaries, trends,
+    analysis, approximate, dictionary, dimensions, duplicates, erasure, facts, incremental, profiles, quality, refresh,
+    reports, serving, summaries, trends,
 )
 from reelhouse.session import fresh_dir, use_utc
 from reelhouse.sources.inputs import read_input, read_inputs
@@ -445,6 +446,12 @@ def user_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     return trends.user_rating_drift(Layers(spark, folder).user_years)
 
 
+def duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog movies that share a title or an external id, in groups, with their activity."""
+    layers = Layers(spark, folder)
+    return duplicates.duplicate_movies(layers.movies, layers.links, layers.ratings, layers.tags)
+
+
 # Approximate dashboard figures
 
 
@@ -484,6 +491,15 @@ def warehouse_refresh(spark: SparkSession, folder: str, warehouse: Warehouse | N
     return refresh.refresh_warehouse(read_inputs(spark, folder), warehouse or new_warehouse(spark))
 
 
+def user_erasure(
+    spark: SparkSession, folder: str, users: Sequence[int] = (11,), warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Remove users from every stored table after a refresh from the inputs; changed rows per table."""
+    warehouse = warehouse or new_warehouse(spark)
+    warehouse_refresh(spark, folder, warehouse)
+    return erasure.erase_users(warehouse, users)
+
+
 def warehouse_dictionary(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every column of every stored table with type and comments, after a refresh from the inputs."""
     warehouse = warehouse or new_warehouse(spark)

@@ -8,7 +8,7 @@ A rerun, or a run after a stop at any step, rewrites the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ class RefreshFailed(RuntimeError):
     """Raised when the stored layers do not reconcile after a refresh."""
 
 
-def _builders(t: dict[str, DataFrame], inputs: Mapping[str, DataFrame]):
+def layer_builders(t: dict[str, DataFrame], inputs: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table from the inputs and from the tables before it, which the caller adds to ``t``."""
     movie_side: dict[str, DataFrame] = {}
 
     def movie_layer(name: str) -> DataFrame:
@@ -82,6 +83,12 @@ def _builders(t: dict[str, DataFrame], inputs: Mapping[str, DataFrame]):
     }
 
 
+def replace_layer(warehouse: Warehouse, layer: str, table: str, built: DataFrame) -> DataFrame:
+    """Replace one of ``TABLES`` with its comments; returns it read back."""
+    notes = {name: comments.column_comment(name) for name in built.columns}
+    return warehouse.replace(layer, table, built, comments.TABLES[table], notes)
+
+
 def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Rebuild and store every layer; return (table, row_count) per table.
 
@@ -91,11 +98,9 @@ def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) ->
     use_utc(warehouse.spark)
     shared_root(warehouse.spark)
     stored: dict[str, DataFrame] = {}
-    build = _builders(stored, inputs)
+    build = layer_builders(stored, inputs)
     for layer, table in TABLES:
-        built = build[table]()
-        notes = {name: comments.column_comment(name) for name in built.columns}
-        stored[table] = warehouse.replace(layer, table, built, comments.TABLES[table], notes)
+        stored[table] = replace_layer(warehouse, layer, table, build[table]())
 
     checks = warehouse.replace(
         "ads",

@@ -1,0 +1,35 @@
+"""Erased users leave no trace: every stored table equals one built without them."""
+
+import pytest
+
+from reelhouse import jobs
+from reelhouse.plans import erasure
+from reelhouse.plans.refresh import TABLES, refresh_warehouse
+from reelhouse.sources.inputs import read_inputs
+
+
+def test_erasure_equals_a_refresh_without_the_users(spark, odd, monkeypatch):
+    inputs = dict(read_inputs(spark, odd))
+    busiest = inputs["ratings"].where("user_id is not null").groupBy("user_id").count().orderBy("count", ascending=False).first()[0]
+    warehouse, other = jobs.new_warehouse(spark), jobs.new_warehouse(spark)
+    jobs.warehouse_refresh(spark, odd, warehouse)
+
+    # A stop while the tables are being replaced; the next run completes the erasure.
+    with monkeypatch.context() as stop:
+        stop.setattr(erasure, "replace_layer", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            erasure.erase_users(warehouse, [busiest])
+    again = erasure.erase_users(warehouse, [busiest, -5]).collect()
+    assert {(r.new_rows, r.gone_rows) for r in again} == {(0, 0)} and len(again) == len(TABLES)
+
+    for feed in ("ratings", "tags"):
+        inputs[feed] = inputs[feed].where(f"user_id is null or user_id <> {busiest}")
+    refresh_warehouse(inputs, other)
+    changes = [erasure.row_changes(table, other.read(layer, table), warehouse.read(layer, table)).first() for layer, table in TABLES]
+    assert {(r.new_rows, r.gone_rows) for r in changes} == {(0, 0)}
+
+
+def test_row_changes(spark):
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "x int")
+    assert tuple(erasure.row_changes("t", rows(1, 1, None, 2), rows(1, None, None, 3)).first()) == ("t", 4, 2, 2)
+    assert tuple(erasure.row_changes("t", rows(), rows()).first()) == ("t", 0, 0, 0)
