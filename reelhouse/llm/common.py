@@ -1,4 +1,4 @@
-"""Shared pieces of the corpus operators: stored tables, word hashes, id filters."""
+"""Shared pieces of the corpus operators: tables, word hashes, id filters."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import fresh_dir
-
 BLOCK = 1 << 20
 _SEED = np.random.default_rng(20240229)
 _CODES = _SEED.integers(1, 2**63, 256, dtype=np.uint64)
@@ -27,17 +25,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows of ``df``, written as a table in the shared folder and read back.
-
-    Cuts the lineage: later jobs neither repeat the work nor lose it with an
-    executor.  The table stays until the owner of the shared folder clears it.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that models never learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import held_out, mixed, stored, table, word_hashes
+from reelhouse.llm.common import held_out, mixed, table, word_hashes
+from reelhouse.session import stored
 
 #: Classes, and words in a class; class 0 stands for all words without a place.
 SIDE = 16

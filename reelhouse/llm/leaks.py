@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import KeyFilter, maybe_in, mixed, stored, table, word_hashes
+from reelhouse.llm.common import KeyFilter, maybe_in, mixed, table, word_hashes
+from reelhouse.session import stored
 
 #: Steps of a walk after which its word is part of the key; walks from each window.
 SAMPLED, WALKS = (0, 2, 4, 6, 8), 6

@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import maybe_in, mixed, stored, table, word_hashes, word_runs
-from reelhouse.llm.graph import components
+from reelhouse.llm.common import maybe_in, mixed, table, word_hashes, word_runs
+from reelhouse.operators.components import components
+from reelhouse.session import stored
 
 #: Hash functions, and values in a band: 160 values in 32 bands miss a pair
 #: of similarity 0.8 with probability 0.000003.

@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import mixed, stored, table
-from reelhouse.llm.graph import components
+from reelhouse.llm.common import mixed, table
 from reelhouse.llm.near_duplicates import spanning_links
+from reelhouse.operators.components import components
+from reelhouse.session import stored
 
 #: Width of a step, for vectors of length one.
 WIDTH = 2.0
