@@ -124,7 +124,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2, le
                     rows.append((row.doc_id, row.item_id, edits))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
 
-    checked = texts.join(suspects, "doc_id").mapInPandas(verify, "doc_id long, item_id long, edits int")
+    # A sort-merge join parts the two Python steps, so that a task needs one Python worker only.
+    checked = texts.join(suspects.hint("merge"), "doc_id").mapInPandas(verify, "doc_id long, item_id long, edits int")
     return checked.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 

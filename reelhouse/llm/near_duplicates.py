@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import maybe_in, mixed, table, word_hashes, word_runs
+from reelhouse.llm.common import KeyFilter, mixed, table, word_hashes, word_runs
 from reelhouse.operators.components import components
 from reelhouse.session import stored
 
@@ -111,15 +111,20 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(digest, shingles) of the wanted documents, read from their texts once more."""
+    """(digest, shingles) of the wanted documents, read from their texts once more.
+
+    The ids are tested where the sets are made, so that a task needs one Python worker only.
+    """
+    passing = KeyFilter(wanted.select(F.xxhash64("doc_id"))).test(docs.sparkSession)
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[passing(batch["key"].to_numpy(np.int64))]
             sets = [shingle_set(text, shingle) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": [digest(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    passing = maybe_in(docs, wanted, "doc_id")
-    sets = passing.mapInPandas(full_sets, "doc_id long, digest binary, shingles binary")
+    keyed = docs.withColumn("key", F.xxhash64("doc_id"))
+    sets = keyed.mapInPandas(full_sets, "doc_id long, digest binary, shingles binary")
     return stored(sets.join(wanted, ["doc_id", "digest"], "left_semi").dropDuplicates(["digest"]).drop("doc_id"), "shingles")
 
 
