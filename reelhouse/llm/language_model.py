@@ -26,8 +26,8 @@ from reelhouse.session import stored
 SIDE = 16
 #: Rows of weights for classes and for words within classes; rows sent as one.
 CLASS_ROWS, WORD_ROWS, SENT = 1 << 14, 1 << 15, 1 << 10
-#: Synchronous updates, and the share of the documents that trains them.
-UPDATES, TRAINED = 2, 0.1
+#: Synchronous updates, each trained on its own part of the documents.
+UPDATES = 2
 #: A word with at least this share of all words is looked up in the tasks, so there are at most its inverse.
 COMMON = 2e-6
 END, START = np.uint64(0x1F0A7C15), np.uint64(0x2B5E9D33)
@@ -142,16 +142,15 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
-    """The model after ``UPDATES`` updates, each from its own part of the documents.
+    """The model after ``UPDATES`` updates, which together train on every document.
 
-    Feature weights are fitted on a share ``TRAINED`` of the documents, drawn
-    by a hash of their text; the counts in ``vocabulary`` cover all of them.
+    A hash of its text says which update a document belongs to.  There are no
+    more tasks than cores, as each of them returns a whole table of weights.
     """
     context = docs.sparkSession.sparkContext
     words, model = context.broadcast(vocabulary), MaxEnt()
     for update in range(UPDATES):
-        draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 * UPDATES / TRAINED
-        part = docs.select("text").where((draw >= update) & (draw < update + 1))
+        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update).coalesce(context.defaultParallelism)
         results = part.mapInPandas(_local_training(context.broadcast(model.weights), words), "block int, task int, weights binary, uses binary")
         results = stored(results, "updates")
         # Two steps, so that no group holds the results of all tasks.
