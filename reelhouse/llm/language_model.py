@@ -2,9 +2,10 @@
 
 Each word's probability is that of its class times that of the word within
 the class, both softmax functions of hashed features: the word before, the
-pair before, and the last two frequent words however far back.  Frequent words
-have a place of their own; all others share one, which is divided among them
-by their counts.  Tasks train on their own documents from common weights, and
+pair before, and the last two frequent words however far back.  The weights of
+features change what the counts alone would say.  Every common word has a
+place of its own, in about as many classes as a class has words; rare words
+share one place, which is divided among them by their counts.  Tasks train on their own documents from common weights, and
 the average of their results is the next common state.
 """
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from reelhouse.llm.common import held_out, mixed, table, word_hashes
 from reelhouse.session import stored
 
-#: Classes, and words in a class; class 0 stands for all words without a place.
-SIDE = 16
+#: The most frequent words, which are context however far back they stand.
+FREQUENT = 240
 #: Rows of weights for classes and for words within classes; rows sent as one.
 CLASS_ROWS, WORD_ROWS, SENT = 1 << 14, 1 << 15, 1 << 10
 #: Synchronous updates, each trained on its own part of the documents.
@@ -40,7 +41,8 @@ class Vocabulary:
 
     words: np.ndarray  # sorted hashes
     counts: np.ndarray
-    places: np.ndarray  # from SIDE to SIDE * SIDE - 1 for the most frequent, else 0
+    places: np.ndarray  # from ``side`` on, the most frequent word first
+    side: int  # classes, and words in a class; class 0 stands for all rare words
     tokens: int
     types: int
 
@@ -49,24 +51,43 @@ class Vocabulary:
         """From a stored table (word, n)."""
         tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         common = counts.where(F.col("n") >= COMMON * tokens).toArrow().to_pandas()
-        order = common.sort_values(["n", "word"], ascending=False).index[:SIDE * (SIDE - 1)]
-        common["place"] = pd.Series(np.arange(SIDE, SIDE + len(order)), index=order).reindex(common.index).fillna(0)
+        order = common.sort_values(["n", "word"], ascending=False).index
+        side = math.ceil(0.5 + math.sqrt(len(order) + 0.25))
+        common["place"] = pd.Series(np.arange(side, side + len(order)), index=order)
         words = common["word"].to_numpy(np.int64).view(np.uint64)
         by_word = np.argsort(words)
-        return cls(words[by_word], common["n"].to_numpy(np.int64)[by_word], common["place"].to_numpy(np.int32)[by_word], tokens, types)
+        return cls(words[by_word], common["n"].to_numpy(np.int64)[by_word], common["place"].to_numpy(np.int32)[by_word], side, tokens, types)
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, place) of each word; count -1 if it is not common."""
+        """(count, place) of each word; -1 and 0 if it is rare."""
         if not len(self.words):
             return np.full(len(words), -1), np.zeros(len(words), np.int32)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         found = self.words[at] == words
         return np.where(found, self.counts[at], -1), np.where(found, self.places[at], 0)
 
-    def other_total(self) -> float:
-        """What the counts of all words without a place of their own add up to, smoothed."""
-        placed = self.places > 0
-        return self.tokens - int(self.counts[placed].sum()) + 0.1 * (self.types - int(placed.sum()) + 1)
+    def features(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A row of feature hashes for each word of one document, from the words before it."""
+        is_frequent = (places > 0) & (places < self.side + FREQUENT)
+        one = np.concatenate(([START], words[:-1]))
+        two = np.concatenate(([START], one[:-1]))
+        frequent = np.concatenate(([START], words[is_frequent]))
+        seen = np.concatenate(([0], np.cumsum(is_frequent[:-1])))
+        near, far = frequent[seen], frequent[np.maximum(seen - 1, 0)]
+        return np.stack([one * _SALTS[0], mixed(one) * _SALTS[1] + two, near * _SALTS[2], mixed(near) * _SALTS[3] + far], axis=1)
+
+    def rare_total(self) -> float:
+        """What the counts of all rare words add up to, smoothed."""
+        return self.tokens - int(self.counts.sum()) + 0.1 * (self.types - len(self.words) + 1)
+
+    def log_shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """Logs of each class's share of all counts, and of each word's share of its class (a row)."""
+        counts = np.full(self.side * self.side, 1e-9)
+        counts[self.places] = self.counts + 0.1
+        counts[0] = self.rare_total()
+        counts = counts.reshape(self.side, self.side)
+        classes = counts.sum(axis=1, keepdims=True)
+        return np.log(classes[:, 0] / classes.sum()).astype(np.float32), np.log(counts / classes).astype(np.float32)
 
 
 def tokens_of(text: str | None) -> np.ndarray:
@@ -74,60 +95,66 @@ def tokens_of(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def features(words: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A row of feature hashes for each word of one document, from the words before it."""
-    one = np.concatenate(([START], words[:-1]))
-    two = np.concatenate(([START], one[:-1]))
-    frequent = np.concatenate(([START], words[places > 0]))
-    seen = np.concatenate(([0], np.cumsum(places[:-1] > 0)))
-    near, far = frequent[seen], frequent[np.maximum(seen - 1, 0)]
-    return np.stack([one * _SALTS[0], mixed(one) * _SALTS[1] + two, near * _SALTS[2], mixed(near) * _SALTS[3] + far, np.full(len(words), _SALTS[4])], axis=1)
-
-
 class MaxEnt:
     """Weights of class features and word features, in one table of rows."""
 
-    def __init__(self, weights: np.ndarray | None = None):
-        self.weights = np.zeros((CLASS_ROWS + WORD_ROWS, SIDE), np.float32) if weights is None else weights
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
+        self.side, (self.classes, self.within) = vocabulary.side, vocabulary.log_shares()
+        self.weights = np.zeros((CLASS_ROWS + WORD_ROWS, self.side), np.float32) if weights is None else weights
 
-    def steps(self, found: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(weight rows, choice) that pick each word's class, then the word within a class that has several."""
-        yield (mixed(found) % np.uint64(CLASS_ROWS)).astype(np.int64), places // SIDE
+    def steps(self, found: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(weight rows, choice, logs by counts) that pick each word's class, then the common words within theirs."""
+        yield (mixed(found) % np.uint64(CLASS_ROWS)).astype(np.int64), places // self.side, self.classes
         placed = places > 0
-        within = mixed(found[placed] + (places[placed] // SIDE).astype(np.uint64)[:, None])
-        yield (within % np.uint64(WORD_ROWS)).astype(np.int64) + CLASS_ROWS, places[placed] % SIDE
+        classes = places[placed] // self.side
+        within = mixed(found[placed] + classes.astype(np.uint64)[:, None])
+        yield (within % np.uint64(WORD_ROWS)).astype(np.int64) + CLASS_ROWS, places[placed] % self.side, self.within[classes]
 
-    def _shares(self, rows: np.ndarray) -> np.ndarray:
+    def _shares(self, rows: np.ndarray, logs: np.ndarray) -> np.ndarray:
         scores = self.weights.take(rows[:, 0], axis=0)
+        scores += logs
         for column in rows.T[1:]:
             scores += self.weights.take(column, axis=0)
         np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
-        return scores / scores.sum(axis=1, keepdims=True)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
     def log10(self, found: np.ndarray, places: np.ndarray) -> float:
         """The summed log10 probability of the places, given their features."""
         total = 0.0
-        for at in range(0, len(places), 4096):
-            for rows, choice in self.steps(found[at:at + 4096], places[at:at + 4096]):
-                shares = self._shares(rows)[np.arange(len(choice)), choice]
+        for at in range(0, len(places), 2048):
+            for rows, choice, logs in self.steps(found[at:at + 2048], places[at:at + 2048]):
+                shares = self._shares(rows, logs)[np.arange(len(choice)), choice]
                 total += float(np.log10(shares, dtype=np.float64).sum())
         return total
 
     def train(self, found: np.ndarray, places: np.ndarray, squares: np.ndarray, uses: np.ndarray, rate: float = 0.3) -> None:
         """One gradient step for a batch, each weight slowed by its past gradients."""
-        for rows, choice in self.steps(found, places):
+        for rows, choice, logs in self.steps(found, places):
             if not len(rows):
                 continue
-            error = self._shares(rows)
+            error = self._shares(rows, logs)
             error[np.arange(len(choice)), choice] -= 1
             flat = rows.ravel()
             order = np.argsort(flat, kind="stable")
             starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            touched = flat[order][starts]
-            change = np.add.reduceat(error[order // rows.shape[1]], starts)
-            squares[touched] += change * change
-            self.weights[touched] -= rate * change / np.sqrt(squares[touched] + 1e-6)
-            uses[touched] += np.diff(np.append(starts, len(flat)))
+            touched, sizes = flat[order][starts], np.diff(np.append(starts, len(flat)))
+            change = _sums(error, order // rows.shape[1], starts, sizes)
+            past = squares[touched] + change * change
+            squares[touched] = past
+            self.weights[touched] -= rate * change / np.sqrt(past + 1)
+            uses[touched] += sizes
+
+
+def _sums(values: np.ndarray, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray, few: int = 6) -> np.ndarray:
+    """The sum of ``values[order]`` over each run of rows; runs of a few rows are added up side by side."""
+    total = values[order[starts]]
+    for i in range(1, few):
+        runs = np.flatnonzero((sizes > i) & (sizes <= few))
+        total[runs] += values[order[starts[runs] + i]]
+    for run in np.flatnonzero(sizes > few):
+        total[run] = np.ones(sizes[run], np.float32) @ values[order[starts[run]:starts[run] + sizes[run]]]
+    return total
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -148,7 +175,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
     more tasks than cores, as each of them returns a whole table of weights.
     """
     context = docs.sparkSession.sparkContext
-    words, model = context.broadcast(vocabulary), MaxEnt()
+    words, model = context.broadcast(vocabulary), MaxEnt(vocabulary)
     for update in range(UPDATES):
         part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update).coalesce(context.defaultParallelism)
         results = part.mapInPandas(_local_training(context.broadcast(model.weights), words), "block int, task int, weights binary, uses binary")
@@ -159,10 +186,10 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
         weights = model.weights.copy()
         for row in half.groupBy("block").applyInPandas(_add_up, results.schema).collect():
             uses = np.frombuffer(row["uses"], np.float32)
-            trained = np.frombuffer(row["weights"], np.float32).reshape(-1, SIDE) / np.maximum(uses, 1)[:, None]
+            trained = np.frombuffer(row["weights"], np.float32).reshape(-1, vocabulary.side) / np.maximum(uses, 1)[:, None]
             here = slice(row["block"] * SENT, (row["block"] + 1) * SENT)
             weights[here] = np.where(uses[:, None] > 0, trained, weights[here])
-        model = MaxEnt(weights)
+        model = MaxEnt(vocabulary, weights)
     return model
 
 
@@ -172,14 +199,14 @@ def _local_training(weights, words) -> Callable[[Iterator[pd.DataFrame]], Iterat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        model = MaxEnt(weights.value.copy())
+        model = MaxEnt(words.value, weights.value.copy())
         squares, uses = np.zeros_like(model.weights), np.zeros(len(model.weights), np.float32)
         task, waiting, size = TaskContext.get().partitionId(), [], 0
         for batch in batches:
             for text in batch["text"]:
                 tokens = tokens_of(text)
                 places = words.value.look_up(tokens)[1]
-                waiting.append((features(tokens, places), places))
+                waiting.append((words.value.features(tokens, places), places))
                 size += len(tokens)
                 if size >= 2048:
                     model.train(*map(np.concatenate, zip(*waiting)), squares, uses)
@@ -213,16 +240,16 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     words, weights = context.broadcast(vocabulary), context.broadcast(model.weights)
 
-    @F.pandas_udf("n_tokens long, n_common long, common double, n_other long, other double, places double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_common long, common double, places double, rare array<long>")
     def look(texts: pd.Series) -> pd.DataFrame:
-        rows, scorer = [], MaxEnt(weights.value)
+        rows, scorer = [], MaxEnt(words.value, weights.value)
         for text in texts:
             tokens = tokens_of(text)
             counted, places = words.value.look_up(tokens)
-            rare, other = counted < 0, places == 0
-            logs = np.log10(np.where(rare, 1.0, counted + 0.1))
-            rows.append((len(tokens), int((~rare).sum()), logs.sum(), int(other.sum()), logs[other].sum(), scorer.log10(features(tokens, places), places), tokens[rare].view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_common", "common", "n_other", "other", "places", "rare"])
+            rare = counted < 0
+            common = np.log10(counted[~rare] + 0.1).sum()
+            rows.append((len(tokens), int((~rare).sum()), common, scorer.log10(words.value.features(tokens, places), places), tokens[rare].view(np.int64)))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_common", "common", "places", "rare"])
 
     kept = [c for c in docs.columns if c != "text"]
     seen = stored(docs.select(*kept, look("text").alias("_seen"), F.monotonically_increasing_id().alias("_row")), "scores")
@@ -236,7 +263,7 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     return seen.join(looked, "_row", "left").select(
         *kept, n.alias("n_tokens"), (F.col("_seen.n_common") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), (F.col("_seen.common") + logs - n * total).alias("base_score"),
-        (F.col("_seen.places") + F.col("_seen.other") + logs - F.col("_seen.n_other") * math.log10(vocabulary.other_total())).alias("score"),
+        (F.col("_seen.places") + logs - F.size("_seen.rare") * math.log10(vocabulary.rare_total())).alias("score"),
     )
 
 
