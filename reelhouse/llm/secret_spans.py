@@ -25,10 +25,9 @@ FORMS = [
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-#: Alphabets by the letters that a string holds, smallest first.
-ALPHABETS = [("[0-9]*", 10), ("[0-9a-f]*|[0-9A-F]*", 16), ("[a-z]*|[A-Z]*", 26), ("[A-Z0-9]*|[a-z0-9]*", 36)]
-#: How much more often two letters of a text are equal than under uniform use.
-TEXT_REPEATS = 1.73
+#: Alphabets by the letters that a string holds, smallest first, with their sizes and how much more often two letters of
+#: a text are equal than under uniform use: 0.067 times the size for text in one case, 0.048 times for names LikeThisOne.
+ALPHABETS = [("[0-9]*", 10, 1.73), ("[0-9a-f]*|[0-9A-F]*", 16, 1.73), ("[a-z]*|[A-Z]*", 26, 1.73), ("[A-Z0-9]*|[a-z0-9]*", 36, 2.4), (".*", 64, 3.1)]
 #: Largest score of the runs and correlation tests, in standard deviations.
 ORDERED = 3.3
 
@@ -66,9 +65,8 @@ def text_odds(word: Column) -> Column:
 
     def scores(codes: Column) -> Column:
         n = F.size(codes).cast("double")
-        alphabet = F.lit(64.0)
-        for form, size in reversed(ALPHABETS):
-            alphabet = F.when(word.rlike(f"^(?:{form})$"), float(size)).otherwise(alphabet)
+        fits = [(word.rlike(f"^(?:{form})$"), float(size), repeats) for form, size, repeats in ALPHABETS]
+        alphabet = F.coalesce(*[F.when(fit, F.struct(F.lit(size).alias("size"), F.lit(repeats).alias("repeats"))) for fit, size, repeats in fits])
         zero = F.lit(0.0)
         squares = F.aggregate(F.array_distinct(codes), zero, lambda s, c: s + F.pow(F.size(F.filter(codes, lambda x: x == c)), 2.0))
         mean = F.aggregate(codes, zero, lambda s, c: s + c) / n
@@ -77,14 +75,14 @@ def text_odds(word: Column) -> Column:
         serial = F.aggregate(F.zip_with(codes, follow, lambda a, b: F.coalesce((a - mean) * (b - mean), zero)), zero, lambda s, c: s + c)
         high = F.size(F.filter(codes, lambda c: c >= mean)).cast("double")
         turns = F.aggregate(F.zip_with(codes, follow, lambda a, b: F.coalesce(((a >= mean) != (b >= mean)).cast("double"), zero)), zero, lambda s, c: s + c)
-        return F.struct(n.alias("n"), alphabet.alias("a"), squares.alias("squares"), spread.alias("spread"), serial.alias("serial"), high.alias("high"), turns.alias("turns"))
+        return F.struct(n.alias("n"), alphabet.alias("alphabet"), squares.alias("squares"), spread.alias("spread"), serial.alias("serial"), high.alias("high"), turns.alias("turns"))
 
     def odds(s: Column) -> Column:
-        n, a = s["n"], s["a"]
+        n, a, excess = s["n"], s["alphabet"]["size"], s["alphabet"]["repeats"] - 1
         # Uneven use, against what a text would show over this alphabet.
         uneven = a / n * s["squares"] - n
-        expected = a - 1 + (n - 1) * (TEXT_REPEATS - 1)
-        below = (expected - uneven) / F.sqrt(2 * (a - 1) + 4 * (n - 1) * (TEXT_REPEATS - 1))
+        expected = a - 1 + (n - 1) * excess
+        below = (expected - uneven) / F.sqrt(2 * (a - 1) + 4 * (n - 1) * excess)
         tail = F.pow(below, 2.0) / 2 * 0.4342944819 + F.log10((0.661 * below + 0.339 * F.sqrt(below * below + 5.51)) * 2.5066282746)
         pairs = 2 * s["high"] * (n - s["high"])
         runs = (s["turns"] - pairs / n) / F.sqrt(pairs * (pairs - n) / (n * n * (n - 1)))
