@@ -130,9 +130,8 @@ class SkipChainField:
     def spans(self, text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
         """(kind, start, end) of what the patterns find, and of what the field adds outside of it."""
         known, units = known_spans(text), units_of(text)
-        free = [not any(s < u[1] and u[0] < e for _, s, e in known) for u in units] if known else []
+        free = [not any(s < u[1] and u[0] < e for _, s, e in known) for u in units]
         if not any(free):
-            # Without a sure unit in the text there is nothing that others could agree with.
             return known, []
         added = []
         for unit, is_free, belief in zip(units, free, self.beliefs(units)):
@@ -159,7 +158,11 @@ def _pair_potentials(rows: pd.DataFrame, keys: list[str], equal: float) -> np.nd
 
 
 def learn_field(docs: DataFrame, sample: int = 20_000) -> SkipChainField:
-    """The field, fitted on about ``sample`` documents drawn by a hash of their text."""
+    """The field, fitted on about ``sample`` documents drawn by a hash of their text.
+
+    Units have the kind that the patterns find.  One that they miss has the
+    kind of a found one in its document that holds the same, if there is any.
+    """
     texts = docs.select("text").where("text is not null")
     share = sample / max(sample, docs.count())
 
@@ -168,9 +171,11 @@ def learn_field(docs: DataFrame, sample: int = 20_000) -> SkipChainField:
             rows = []
             for text in batch["text"]:
                 known, doc = known_spans(text), zlib.crc32(text.encode("utf-8", "replace"))
-                for place, (start, end, holds, features) in enumerate(units_of(text)):
-                    kind = next((k for k, s, e in known if s < end and start < e), len(KINDS))
-                    rows.append((doc, place, holds, features, kind))
+                units = units_of(text)
+                kinds = [next((k for k, s, e in known if s < end and start < e), None) for start, end, _, _ in units]
+                same = {unit[2]: kind for unit, kind in zip(units, kinds) if kind is not None}
+                for place, ((_, _, holds, features), kind) in enumerate(zip(units, kinds)):
+                    rows.append((doc, place, holds, features, same.get(holds, len(KINDS)) if kind is None else kind))
             yield pd.DataFrame(rows, columns=["doc", "place", "holds", "features", "label"])
 
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
