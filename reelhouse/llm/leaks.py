@@ -1,10 +1,9 @@
 """Benchmark items that appear in documents, also with some words changed.
 
-A random walk over the words maps edit distance to Hamming distance: at each
-step the current word is noted, and one of its hash bits says whether the walk
-moves on.  Two texts that differ in a few words soon walk in step again.  A
-sample of the notes is a key; windows of documents and items that share one
-are compared by exact edit distance, in words.
+An item of which k words may be changed is cut into k + 1 pieces.  However the
+changes fall, one piece stays whole, so every leak shares a piece with its item.
+Stretches of documents where a piece is found are compared with the item by
+exact edit distance, in words.
 """
 
 from __future__ import annotations
@@ -16,41 +15,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import KeyFilter, maybe_in, mixed, table, word_hashes
+from reelhouse.llm.common import KeyFilter, maybe_in, table, word_hashes, word_runs
 from reelhouse.session import stored
 
-#: Steps of a walk after which its word is part of the key; walks from each window.
-SAMPLED, WALKS = (0, 2, 4, 6, 8), 6
-#: A document's windows start at every second word, an item's at every word.
-STRIDE = 2
-_ODD = np.random.default_rng(11).integers(1, 2**63, len(SAMPLED), dtype=np.uint64) | np.uint64(1)
-
+#: Words of a piece that are looked for, at most; the start of a whole piece is whole too.
+LONGEST = 8
+#: Stands between texts; no word has this hash.
 _NO_WORD = np.uint64(0)
 
 
-def window_keys(words: np.ndarray, stride: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(start, key) of every window and walk that stays within the words.
-
-    Walks that ever note a word twice are left out, as such keys hold little
-    but common words, and so are those that note a word that is not ``known``.
-    """
-    begin = np.arange(0, len(words), stride)
-    starts, keys = [], []
-    for walk in range(WALKS):
-        start = at = begin
-        noted, key = begin - 1, np.full(len(begin), walk, np.uint64)
-        for step in range(SAMPLED[-1] + 1):
-            if step in SAMPLED:
-                good = (at < len(words)) & (at != noted)
-                if known is not None:
-                    good &= known[np.minimum(at, len(words) - 1)]
-                start, at, key = start[good], at[good], key[good]
-                key, noted = key + words[at] * _ODD[SAMPLED.index(step)], at
-            moves = words[np.minimum(at, len(words) - 1)] >> np.uint64(walk * SAMPLED[-1] + step) & np.uint64(1)
-            at = at + moves.astype(np.int64)
-        starts.append(start)
-        keys.append(mixed(key).view(np.int64))
-    return np.concatenate(starts), np.concatenate(keys)
+def pieces(length: int, edits: int) -> list[tuple[int, int]]:
+    """(offset, size) of pieces of an item, of which ``edits`` changed words leave at least one whole."""
+    cuts = [length * i // (edits + 1) for i in range(edits + 2)]
+    return [(start, min(end - start, LONGEST)) for start, end in zip(cuts, cuts[1:])]
 
 
 def edits_inside(item: np.ndarray, words: np.ndarray) -> int:
@@ -80,29 +57,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2, le
             for item, text in zip(batch["item_id"], batch["text"]):
                 words = word_hashes(text)
                 if len(words) >= least:
-                    start, key = window_keys(words, 1)
-                    yield pd.DataFrame({"item_id": item, "offset": start, "key": key})
+                    rows = [(item, at, size, word_runs(words[at:at + size], size).view(np.int64)[0]) for at, size in pieces(len(words), int(tolerance * len(words)))]
+                    yield pd.DataFrame(rows, columns=["item_id", "offset", "size", "key"])
 
-    index = stored(items.mapInPandas(item_keys, "item_id long, offset int, key long").distinct(), "items")
-    vocabulary = items.mapInPandas(lambda bs: (pd.DataFrame({"word": word_hashes(t).view(np.int64)}) for b in bs for t in b["text"]), "word long")
-    in_items, passing = KeyFilter(vocabulary).test(docs.sparkSession), KeyFilter(index.select("key")).test(docs.sparkSession)
+    index = stored(items.mapInPandas(item_keys, "item_id long, offset int, size int, key long").distinct(), "items")
+    sizes, passing = [row["size"] for row in index.select("size").distinct().collect()], KeyFilter(index.select("key")).test(docs.sparkSession)
 
     def doc_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), batch["text"]
             for some in np.array_split(np.arange(len(ids)), -(-len(ids) // 100)):
-                # Two unknown words after each text stop the walks there.
-                words = [np.append(word_hashes(texts.iloc[i]), [_NO_WORD, _NO_WORD]) for i in some]
+                words = [np.append(word_hashes(texts.iloc[i]), _NO_WORD) for i in some]
                 begins = np.cumsum([0, *map(len, words)])
                 words = np.concatenate(words)
-                start, key = window_keys(words, STRIDE, in_items(words.view(np.int64)) & (words != _NO_WORD))
-                hit = passing(key)
-                start, key = start[hit], key[hit]
-                doc = np.searchsorted(begins, start, "right") - 1
-                yield pd.DataFrame({"doc_id": ids[some][doc], "start": start - begins[doc], "key": key})
+                for size in sizes:
+                    key = word_runs(words, size).view(np.int64)
+                    start = np.flatnonzero(passing(key))
+                    doc = np.searchsorted(begins, start, "right") - 1
+                    yield pd.DataFrame({"doc_id": ids[some][doc], "start": start - begins[doc], "key": key[start]})
 
     hits = docs.mapInPandas(doc_keys, "doc_id long, start int, key long")
-    # Windows that put the item at about the same place are one candidate.
+    # Pieces that put the item at about the same place are one candidate.
     place = F.floor((F.col("start") - F.col("offset")) / 8)
     found = stored(hits.join(index, "key").select("doc_id", "item_id", place.alias("place")).distinct(), "candidates")
 
