@@ -179,14 +179,14 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
     for update in range(UPDATES):
         part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update).coalesce(context.defaultParallelism)
         results = part.mapInPandas(_local_training(context.broadcast(model.weights), words), "block int, task int, weights binary, uses binary")
-        results = stored(results, "updates")
-        # Two steps, so that no group holds the results of all tasks.
-        groups = max(1, math.isqrt(results.select("task").distinct().count()))
-        half = results.groupBy("block", F.pmod("task", F.lit(groups)).alias("task")).applyInPandas(_add_up, results.schema)
+        if context.defaultParallelism > 16:
+            # Two steps, so that no group holds the results of all tasks.
+            groups = math.isqrt(context.defaultParallelism)
+            results = results.groupBy("block", F.pmod("task", F.lit(groups)).alias("task")).applyInPandas(_average, results.schema)
         weights = model.weights.copy()
-        for row in half.groupBy("block").applyInPandas(_add_up, results.schema).collect():
+        for row in results.groupBy("block").applyInPandas(_average, results.schema).collect():
             uses = np.frombuffer(row["uses"], np.float32)
-            trained = np.frombuffer(row["weights"], np.float32).reshape(-1, vocabulary.side) / np.maximum(uses, 1)[:, None]
+            trained = np.frombuffer(row["weights"], np.float16).reshape(-1, vocabulary.side)
             here = slice(row["block"] * SENT, (row["block"] + 1) * SENT)
             weights[here] = np.where(uses[:, None] > 0, trained, weights[here])
         model = MaxEnt(vocabulary, weights)
@@ -194,7 +194,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
 
 
 def _local_training(weights, words) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Trains on one task's documents; gives its weights times their uses, block by block."""
+    """Trains on one task's documents; gives its weights and their uses, block by block."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -215,15 +215,19 @@ def _local_training(weights, words) -> Callable[[Iterator[pd.DataFrame]], Iterat
             model.train(*map(np.concatenate, zip(*waiting)), squares, uses)
         for block in range(len(uses) // SENT if uses.any() else 0):
             here = slice(block * SENT, (block + 1) * SENT)
-            yield pd.DataFrame({"block": [block], "task": [task], "weights": [(model.weights[here] * uses[here, None]).tobytes()], "uses": [uses[here].tobytes()]})
+            yield pd.DataFrame({"block": [block], "task": [task], "weights": [model.weights[here].astype(np.float16).tobytes()], "uses": [uses[here].tobytes()]})
 
     return run
 
 
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    first = rows.iloc[:1].copy()
-    for name in ("weights", "uses"):
-        first[name] = [np.sum([np.frombuffer(data, np.float32) for data in rows[name]], axis=0, dtype=np.float32).tobytes()]
+def _average(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row with the mean weights of a block, each counted by its uses."""
+    first, total, uses = rows.iloc[:1].copy(), 0, 0
+    for weights, used in zip(rows["weights"], rows["uses"]):
+        used = np.frombuffer(used, np.float32)[:, None]
+        total = total + np.frombuffer(weights, np.float16).reshape(len(used), -1) * used
+        uses = uses + used
+    first["weights"], first["uses"] = [(total / np.maximum(uses, 1)).astype(np.float16).tobytes()], [uses.tobytes()]
     return first
 
 
