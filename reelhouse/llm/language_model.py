@@ -100,7 +100,7 @@ class MaxEnt:
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
         self.side, (self.classes, self.within) = vocabulary.side, vocabulary.log_shares()
-        self.weights = np.zeros((CLASS_ROWS + WORD_ROWS, self.side), np.float32) if weights is None else weights
+        self.weights = np.zeros((CLASS_ROWS + WORD_ROWS, self.side), np.float32) if weights is None else weights.astype(np.float32)
 
     def steps(self, found: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(weight rows, choice, logs by counts) that pick each word's class, then the common words within theirs."""
@@ -178,7 +178,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
     words, model = context.broadcast(vocabulary), MaxEnt(vocabulary)
     for update in range(UPDATES):
         part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update).coalesce(context.defaultParallelism)
-        results = part.mapInPandas(_local_training(context.broadcast(model.weights), words), "block int, task int, weights binary, uses binary")
+        current = context.broadcast(model.weights.astype(np.float16))
+        results = part.mapInPandas(_local_training(current, words), "block int, task int, weights binary, uses binary")
         if context.defaultParallelism > 16:
             # Two steps, so that no group holds the results of all tasks.
             groups = math.isqrt(context.defaultParallelism)
@@ -190,6 +191,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
             here = slice(row["block"] * SENT, (row["block"] + 1) * SENT)
             weights[here] = np.where(uses[:, None] > 0, trained, weights[here])
         model = MaxEnt(vocabulary, weights)
+        current.destroy()
     return model
 
 
@@ -199,7 +201,7 @@ def _local_training(weights, words) -> Callable[[Iterator[pd.DataFrame]], Iterat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        model = MaxEnt(words.value, weights.value.copy())
+        model = MaxEnt(words.value, weights.value)
         squares, uses = np.zeros_like(model.weights), np.zeros(len(model.weights), np.float32)
         task, waiting, size = TaskContext.get().partitionId(), [], 0
         for batch in batches:
@@ -242,7 +244,7 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     vocabulary = Vocabulary.of(counts)
     model = train_model(learned, vocabulary)
     context = docs.sparkSession.sparkContext
-    words, weights = context.broadcast(vocabulary), context.broadcast(model.weights)
+    words, weights = context.broadcast(vocabulary), context.broadcast(model.weights.astype(np.float16))
 
     @F.pandas_udf("n_tokens long, n_common long, common double, places double, rare array<long>")
     def look(texts: pd.Series) -> pd.DataFrame:
