@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,19 +30,38 @@ GROUPS, SMALL = 200, 0.3
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """The tokens of a byte-level BPE file (JSON) as bytes, and the added ones, found whole in a text, with their ids."""
+def byte_vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int], str]:
+    """The tokens of a byte-level BPE file (JSON) as bytes, the added ones, found whole in a text, and the file's text."""
     with open(tokenizer, encoding="utf-8") as file:
-        model = json.load(file)
+        written = file.read()
+    model = json.loads(written)
     # Visible stand-ins: printable bytes stand for themselves, the others for code points from 256.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     added = {token["content"]: token["id"] for token in model.get("added_tokens", [])}
-    return {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}, added
+    return {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}, added, written
 
 
-def token_pieces(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int]], capacity: int, end: int) -> DataFrame:
+def encoder(vocabulary: tuple[dict[bytes, int], dict[str, int], str]) -> Callable[[str], list[int]]:
+    """The ids of a text.  Texts that the fast encoder refuses, such as a million spaces in a row, go to the slower one."""
+    import tiktoken
+
+    ranks, added, written = vocabulary
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_str(written).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def token_pieces(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int], str], capacity: int, end: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) for each piece of each document.
 
     A document is its tokens and the ``end`` id; a null text has none but that.
@@ -51,14 +70,11 @@ def token_pieces(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str,
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-
-        ranks, added = shared.value
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        encode = encoder(shared.value)
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode(text or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(encode(text or ""), end).astype("<u4")
                 stops = [*range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
                     found.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
