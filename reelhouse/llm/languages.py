@@ -8,18 +8,18 @@ for the filter's false positives, decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import BLOCK, held_out, mixed, table
 
-NO_LETTER = re.compile(r"[\W\d_]+")
+NO_LETTER = regex.compile(r"\P{L}+")
 #: Letters and word ends in an n-gram; cells and hash functions of the filters.
 GRAM, CELLS, HASHES = 3, 1 << 18, 3
 #: Least share of a language's n-grams that one must have to count as part of it.

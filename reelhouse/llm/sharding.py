@@ -24,8 +24,10 @@ def balanced_shards(docs: DataFrame, links: list[str], shards: int = 16) -> Data
 
     Documents with equal, non-null values in all ``links`` columns are linked.
     Shard sizes differ by one row at most, so a group larger than a shard is
-    spread over several.
+    spread over several.  Columns of ``docs`` named like the two are replaced,
+    and repeated rows are documents of their own.
     """
+    docs = docs.drop(*{"shard", "slot"} - set(links))
     alone = F.when(F.greatest(*[F.col(c).isNull() for c in links], F.lit(False)), F.xxhash64(*docs.columns))
     state = docs.withColumn("_group", F.xxhash64(*links, alone)).withColumn("_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(shards)).cast("int"))
     state = stored(state, "shards")
