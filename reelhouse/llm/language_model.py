@@ -1,12 +1,19 @@
 """A hashed maximum-entropy language model, trained and applied by Spark tasks.
 
-Each word's probability is that of its class times that of the word within
-the class, both softmax functions of hashed features: the word before, the
-pair before, and the last two frequent words however far back.  The weights of
-features change what the counts alone would say.  Every common word has a
-place of its own, in about as many classes as a class has words; rare words
-share one place, which is divided among them by their counts.  Tasks train on their own documents from common weights, and
-the average of their results is the next common state.
+Each word's probability is that of its class, times that of a smaller class
+within it, and so on down to the word itself.  Every step is a softmax function
+of hashed features: the word before, the pair before, and the last two frequent
+words however far back.  The weights of features change what the word counts
+alone would say.  Every common word has a place of its own, and the classes of
+all levels have equally many members, so even the choice among half a million
+words takes a few short steps.  Rare words share one class, which is divided
+among them by their counts.
+
+The gradient of a weight is how often its feature meets its choice in the
+documents, less how often the model expects it to.  From the model of plain
+counts this is known for every weight once the meetings are counted, so tasks
+count them in their documents, and one scaled step along the summed gradient
+trains the model on everything.
 """
 
 from __future__ import annotations
@@ -25,10 +32,12 @@ from reelhouse.session import stored
 
 #: The most frequent words, which are context however far back they stand.
 FREQUENT = 240
-#: Rows of weights for classes and for words within classes; rows sent as one.
-CLASS_ROWS, WORD_ROWS, SENT = 1 << 14, 1 << 15, 1 << 10
-#: Synchronous updates, each trained on its own part of the documents.
-UPDATES = 2
+#: Steps to a word, rows of weights for each, and rows sent as one.
+LEVELS, ROWS, SENT = 3, 1 << 16, 1 << 10
+#: How far a weight moves towards what its feature alone says, and how many meetings with the choice of plain counts each feature is given.
+RATE, DOUBT = 0.4, 30.0
+#: Meetings that a task holds before it adds them up.
+WAITING = 1 << 21
 #: A word with at least this share of all words is looked up in the tasks, so there are at most its inverse.
 COMMON = 2e-6
 END, START = np.uint64(0x1F0A7C15), np.uint64(0x2B5E9D33)
@@ -41,8 +50,8 @@ class Vocabulary:
 
     words: np.ndarray  # sorted hashes
     counts: np.ndarray
-    places: np.ndarray  # from ``side`` on, the most frequent word first
-    side: int  # classes, and words in a class; class 0 stands for all rare words
+    places: np.ndarray  # from ``first`` on, the most frequent word first
+    side: int  # members of every class; the first class stands for all rare words
     tokens: int
     types: int
 
@@ -52,12 +61,17 @@ class Vocabulary:
         tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         common = counts.where(F.col("n") >= COMMON * tokens).toArrow().to_pandas()
         order = common.sort_values(["n", "word"], ascending=False).index
-        side = math.ceil(0.5 + math.sqrt(len(order) + 0.25))
-        common["place"] = pd.Series(np.arange(side, side + len(order)), index=order)
+        side = next(n for n in range(2, len(order) + 3) if n**LEVELS - n ** (LEVELS - 1) >= len(order))
+        common["place"] = pd.Series(np.arange(len(order)) + side ** (LEVELS - 1), index=order)
         words = common["word"].to_numpy(np.int64).view(np.uint64)
         by_word = np.argsort(words)
         return cls(words[by_word], common["n"].to_numpy(np.int64)[by_word], common["place"].to_numpy(np.int32)[by_word], side, tokens, types)
 
+    @property
+    def first(self) -> int:
+        """The place of the most frequent word."""
+        return self.side ** (LEVELS - 1)
+
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, place) of each word; -1 and 0 if it is rare."""
         if not len(self.words):
@@ -68,26 +82,31 @@ class Vocabulary:
 
     def features(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """A row of feature hashes for each word of one document, from the words before it."""
-        is_frequent = (places > 0) & (places < self.side + FREQUENT)
+        is_frequent = (places > 0) & (places < self.first + FREQUENT)
         one = np.concatenate(([START], words[:-1]))
         two = np.concatenate(([START], one[:-1]))
         frequent = np.concatenate(([START], words[is_frequent]))
         seen = np.concatenate(([0], np.cumsum(is_frequent[:-1])))
         near, far = frequent[seen], frequent[np.maximum(seen - 1, 0)]
-        return np.stack([one * _SALTS[0], mixed(one) * _SALTS[1] + two, near * _SALTS[2], mixed(near) * _SALTS[3] + far], axis=1)
+        hashes = np.stack([one * _SALTS[0], mixed(one) * _SALTS[1] + two, near * _SALTS[2], mixed(near) * _SALTS[3] + far], axis=1)
+        return mixed(hashes) >> np.uint64(32)
 
     def rare_total(self) -> float:
         """What the counts of all rare words add up to, smoothed."""
         return self.tokens - int(self.counts.sum()) + 0.1 * (self.types - len(self.words) + 1)
 
-    def log_shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """Logs of each class's share of all counts, and of each word's share of its class (a row)."""
-        counts = np.full(self.side * self.side, 1e-9)
+    def log_shares(self) -> list[np.ndarray]:
+        """For each level, the logs of what share of their class's counts its members have, a row for each class."""
+        counts = np.full(self.side**LEVELS, 1e-9)
         counts[self.places] = self.counts + 0.1
         counts[0] = self.rare_total()
-        counts = counts.reshape(self.side, self.side)
-        classes = counts.sum(axis=1, keepdims=True)
-        return np.log(classes[:, 0] / classes.sum()).astype(np.float32), np.log(counts / classes).astype(np.float32)
+        shares = []
+        for _ in range(LEVELS):
+            counts = counts.reshape(-1, self.side)
+            classes = counts.sum(axis=1)
+            shares.insert(0, np.log(counts / classes[:, None]).astype(np.float32))
+            counts = classes
+        return shares
 
 
 def tokens_of(text: str | None) -> np.ndarray:
@@ -96,65 +115,45 @@ def tokens_of(text: str | None) -> np.ndarray:
 
 
 class MaxEnt:
-    """Weights of class features and word features, in one table of rows."""
-
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
-        self.side, (self.classes, self.within) = vocabulary.side, vocabulary.log_shares()
-        self.weights = np.zeros((CLASS_ROWS + WORD_ROWS, self.side), np.float32) if weights is None else weights.astype(np.float32)
+    """Weights in one table of rows: every class of every level has some, in proportion to its share of all words."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.side, self.logs = vocabulary.side, vocabulary.log_shares()
+        self.starts, self.rows, start, share = [], [], 0, np.ones(1)
+        for logs in self.logs:
+            rows = np.ceil(share * ROWS).astype(np.uint64)
+            self.starts.append(start + np.cumsum(rows) - rows)
+            self.rows.append(rows)
+            start += rows.sum()
+            share = (share[:, None] * np.exp(logs, dtype=np.float64)).ravel()
+        self.weights = np.zeros((int(start), self.side), np.float32)
 
     def steps(self, found: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(weight rows, choice, logs by counts) that pick each word's class, then the common words within theirs."""
-        yield (mixed(found) % np.uint64(CLASS_ROWS)).astype(np.int64), places // self.side, self.classes
-        placed = places > 0
-        classes = places[placed] // self.side
-        within = mixed(found[placed] + classes.astype(np.uint64)[:, None])
-        yield (within % np.uint64(WORD_ROWS)).astype(np.int64) + CLASS_ROWS, places[placed] % self.side, self.within[classes]
-
-    def _shares(self, rows: np.ndarray, logs: np.ndarray) -> np.ndarray:
-        scores = self.weights.take(rows[:, 0], axis=0)
-        scores += logs
-        for column in rows.T[1:]:
-            scores += self.weights.take(column, axis=0)
-        np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return scores
+        """(weight rows, choice, logs by counts) of each step towards the places; rare words need the first only."""
+        for level, (starts, rows, logs) in enumerate(zip(self.starts, self.rows, self.logs)):
+            member = places // self.side ** (LEVELS - 1 - level)
+            inside = member // self.side
+            here = starts[inside][:, None] + (found * rows[inside][:, None] >> np.uint64(32))
+            yield here.view(np.int64), member - inside * self.side, logs[inside]
+            if not level:
+                found, places = found[places > 0], places[places > 0]
 
     def log10(self, found: np.ndarray, places: np.ndarray) -> float:
         """The summed log10 probability of the places, given their features."""
         total = 0.0
         for at in range(0, len(places), 2048):
-            for rows, choice, logs in self.steps(found[at:at + 2048], places[at:at + 2048]):
-                shares = self._shares(rows, logs)[np.arange(len(choice)), choice]
-                total += float(np.log10(shares, dtype=np.float64).sum())
-        return total
-
-    def train(self, found: np.ndarray, places: np.ndarray, squares: np.ndarray, uses: np.ndarray, rate: float = 0.3) -> None:
-        """One gradient step for a batch, each weight slowed by its past gradients."""
-        for rows, choice, logs in self.steps(found, places):
-            if not len(rows):
-                continue
-            error = self._shares(rows, logs)
-            error[np.arange(len(choice)), choice] -= 1
-            flat = rows.ravel()
-            order = np.argsort(flat, kind="stable")
-            starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            touched, sizes = flat[order][starts], np.diff(np.append(starts, len(flat)))
-            change = _sums(error, order // rows.shape[1], starts, sizes)
-            past = squares[touched] + change * change
-            squares[touched] = past
-            self.weights[touched] -= rate * change / np.sqrt(past + 1)
-            uses[touched] += sizes
-
-
-def _sums(values: np.ndarray, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray, few: int = 6) -> np.ndarray:
-    """The sum of ``values[order]`` over each run of rows; runs of a few rows are added up side by side."""
-    total = values[order[starts]]
-    for i in range(1, few):
-        runs = np.flatnonzero((sizes > i) & (sizes <= few))
-        total[runs] += values[order[starts[runs] + i]]
-    for run in np.flatnonzero(sizes > few):
-        total[run] = np.ones(sizes[run], np.float32) @ values[order[starts[run]:starts[run] + sizes[run]]]
-    return total
+            for rows, choice, scores in self.steps(found[at:at + 2048], places[at:at + 2048]):
+                for column in rows.T:
+                    scores += self.weights.take(column, axis=0)
+                total += float(scores[np.arange(len(choice)), choice].sum(dtype=np.float64))
+                total -= float(np.log(np.exp(scores, out=scores).sum(axis=1)).sum(dtype=np.float64))
+        return total / math.log(10)
+
+    def learn(self, meetings: np.ndarray) -> None:
+        """Weights from how often each row's features met each choice, a table like that of the weights."""
+        expected = np.concatenate([np.repeat(np.exp(logs), rows.astype(np.int64), axis=0) for logs, rows in zip(self.logs, self.rows)])
+        seen = meetings.sum(axis=1, keepdims=True)
+        self.weights = (RATE * np.log((meetings + DOUBT * expected) / ((seen + DOUBT) * expected))).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -169,67 +168,55 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
-    """The model after ``UPDATES`` updates, which together train on every document.
+    """The model after one step along the gradient over all documents.
 
-    A hash of its text says which update a document belongs to.  There are no
-    more tasks than cores, as each of them returns a whole table of weights.
+    There are no more tasks than cores, as each of them returns a whole table
+    of meetings.
     """
     context = docs.sparkSession.sparkContext
-    words, model = context.broadcast(vocabulary), MaxEnt(vocabulary)
-    for update in range(UPDATES):
-        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update).coalesce(context.defaultParallelism)
-        current = context.broadcast(model.weights.astype(np.float16))
-        results = part.mapInPandas(_local_training(current, words), "block int, task int, weights binary, uses binary")
-        if context.defaultParallelism > 16:
-            # Two steps, so that no group holds the results of all tasks.
-            groups = math.isqrt(context.defaultParallelism)
-            results = results.groupBy("block", F.pmod("task", F.lit(groups)).alias("task")).applyInPandas(_average, results.schema)
-        weights = model.weights.copy()
-        for row in results.groupBy("block").applyInPandas(_average, results.schema).collect():
-            uses = np.frombuffer(row["uses"], np.float32)
-            trained = np.frombuffer(row["weights"], np.float16).reshape(-1, vocabulary.side)
-            here = slice(row["block"] * SENT, (row["block"] + 1) * SENT)
-            weights[here] = np.where(uses[:, None] > 0, trained, weights[here])
-        model = MaxEnt(vocabulary, weights)
-        current.destroy()
+    model = MaxEnt(vocabulary)
+    found = docs.select("text").coalesce(context.defaultParallelism).mapInPandas(_meetings(context.broadcast(vocabulary)), "block int, task int, meetings binary")
+    if context.defaultParallelism > 16:
+        # Two steps, so that no group holds the results of all tasks.
+        groups = math.isqrt(context.defaultParallelism)
+        found = found.groupBy("block", F.pmod("task", F.lit(groups)).alias("task")).applyInPandas(_added_up, found.schema)
+    meetings = np.zeros_like(model.weights)
+    for row in found.groupBy("block").applyInPandas(_added_up, found.schema).collect():
+        meetings[row["block"] * SENT:(row["block"] + 1) * SENT] = np.frombuffer(row["meetings"], np.float32).reshape(-1, vocabulary.side)
+    model.learn(meetings)
     return model
 
 
-def _local_training(weights, words) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Trains on one task's documents; gives its weights and their uses, block by block."""
+def _meetings(words) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Counts how often the features of one task's documents meet each choice, block by block of weight rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        model = MaxEnt(words.value, weights.value)
-        squares, uses = np.zeros_like(model.weights), np.zeros(len(model.weights), np.float32)
-        task, waiting, size = TaskContext.get().partitionId(), [], 0
+        model = MaxEnt(words.value)
+        total, waiting, size = model.weights.ravel(), [], 0
         for batch in batches:
             for text in batch["text"]:
                 tokens = tokens_of(text)
                 places = words.value.look_up(tokens)[1]
-                waiting.append((words.value.features(tokens, places), places))
-                size += len(tokens)
-                if size >= 2048:
-                    model.train(*map(np.concatenate, zip(*waiting)), squares, uses)
+                for rows, choice, _ in model.steps(words.value.features(tokens, places), places):
+                    waiting.append((rows * model.side + choice[:, None]).ravel())
+                    size += waiting[-1].size
+                if size >= WAITING:
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
                     waiting, size = [], 0
         if size:
-            model.train(*map(np.concatenate, zip(*waiting)), squares, uses)
-        for block in range(len(uses) // SENT if uses.any() else 0):
-            here = slice(block * SENT, (block + 1) * SENT)
-            yield pd.DataFrame({"block": [block], "task": [task], "weights": [model.weights[here].astype(np.float16).tobytes()], "uses": [uses[here].tobytes()]})
+            total += np.bincount(np.concatenate(waiting), minlength=len(total))
+        for block, at in enumerate(range(0, len(total), SENT * model.side)):
+            yield pd.DataFrame({"block": [block], "task": [TaskContext.get().partitionId()], "meetings": [total[at:at + SENT * model.side].tobytes()]})
 
     return run
 
 
-def _average(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row with the mean weights of a block, each counted by its uses."""
-    first, total, uses = rows.iloc[:1].copy(), 0, 0
-    for weights, used in zip(rows["weights"], rows["uses"]):
-        used = np.frombuffer(used, np.float32)[:, None]
-        total = total + np.frombuffer(weights, np.float16).reshape(len(used), -1) * used
-        uses = uses + used
-    first["weights"], first["uses"] = [(total / np.maximum(uses, 1)).astype(np.float16).tobytes()], [uses.tobytes()]
+def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row with the sum of a block's meetings."""
+    first = rows.iloc[:1].copy()
+    first["meetings"] = [np.sum([np.frombuffer(m, np.float32) for m in rows["meetings"]], axis=0, dtype=np.float64).astype(np.float32).tobytes()]
     return first
 
 
@@ -238,7 +225,8 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
 
     ``base_score`` is the log10 probability of the text under smoothed word
     counts of ``learned``, ``score`` that under the model trained on it.  A
-    null text counts as empty and holds its end only.
+    null text counts as empty and holds its end only.  Columns of ``docs`` named
+    like these are replaced.
     """
     counts = stored(count_words(learned), "counts")
     vocabulary = Vocabulary.of(counts)
@@ -247,17 +235,20 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     words, weights = context.broadcast(vocabulary), context.broadcast(model.weights.astype(np.float16))
 
     @F.pandas_udf("n_tokens long, n_common long, common double, places double, rare array<long>")
-    def look(texts: pd.Series) -> pd.DataFrame:
-        rows, scorer = [], MaxEnt(words.value, weights.value)
-        for text in texts:
-            tokens = tokens_of(text)
-            counted, places = words.value.look_up(tokens)
-            rare = counted < 0
-            common = np.log10(counted[~rare] + 0.1).sum()
-            rows.append((len(tokens), int((~rare).sum()), common, scorer.log10(words.value.features(tokens, places), places), tokens[rare].view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_common", "common", "places", "rare"])
-
-    kept = [c for c in docs.columns if c != "text"]
+    def look(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scorer = MaxEnt(words.value)
+        scorer.weights = weights.value.astype(np.float32)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                tokens = tokens_of(text)
+                counted, places = words.value.look_up(tokens)
+                rare = counted < 0
+                common = np.log10(counted[~rare] + 0.1).sum()
+                rows.append((len(tokens), int((~rare).sum()), common, scorer.log10(words.value.features(tokens, places), places), tokens[rare].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_common", "common", "places", "rare"])
+
+    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     seen = stored(docs.select(*kept, look("text").alias("_seen"), F.monotonically_increasing_id().alias("_row")), "scores")
     rare = seen.select("_row", F.explode("_seen.rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("times"))
     looked = rare.join(counts, "word", "left").groupBy("_row").agg(
