@@ -28,8 +28,14 @@ def _col(c: Column | str) -> Column:
 
 
 def value_text(value: Column | str) -> Column:
-    """A rating as its shortest decimal text with at least one decimal (4.0, 2.25)."""
-    return _col(value).cast("string")
+    """A rating as its shortest decimal text with at least one decimal (4.0, 2.25, 0.0001), never with an exponent."""
+    text = _col(value).cast("string")
+    part = lambda i: F.regexp_extract(text, "^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$", i)
+    digits, power = F.concat(part(2), F.regexp_replace(part(3), "^0$", "")), part(4).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    large = F.concat(whole, F.lit("."), F.coalesce(F.nullif(F.substring(digits, power + 2, F.lit(20)), F.lit("")), F.lit("0")))
+    return F.when(text.contains("E"), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def count_label(value_text_col: Column, n: Column) -> Column:
@@ -37,10 +43,15 @@ def count_label(value_text_col: Column, n: Column) -> Column:
     return F.concat(value_text_col, F.lit("("), n.cast("string"), F.lit(")"))
 
 
+def trimmed(text: Column | str) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def parse_id(text: Column | str) -> Column:
     """Lenient integer id: surrounding white space ignored, leading zeros
     dropped, anything else not made of digits (or too large) gives NULL."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = trimmed(text)
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
@@ -53,7 +64,7 @@ def lenient_long(c: Column | str, source_type: str) -> Column:
     """Cast to bigint; strings are trimmed and unparsable text becomes NULL."""
     c = _col(c)
     if source_type == "string":
-        return F.trim(c).try_cast("bigint")
+        return trimmed(c).try_cast("bigint")
     return c.try_cast("bigint")
 
 
@@ -61,7 +72,7 @@ def lenient_double(c: Column | str, source_type: str) -> Column:
     """Cast to double; of strings only plain decimal numbers count, others become NULL."""
     c = _col(c)
     if source_type == "string":
-        text = F.trim(c)
+        text = trimmed(c)
         return F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), text.try_cast("double"))
     return c.try_cast("double")
 

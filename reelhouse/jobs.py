@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import (
-    analysis, approximate, dictionary, dimensions, duplicates, erasure, facts, incremental, profiles, quality, refresh,
-    reports, serving, summaries, trends,
+    affinity, analysis, approximate, audiences, coordination, dictionary, dimensions, duplicates, erasure, facts, incremental, profiles,
+    quality, recommendations, refresh, reports, serving, summaries, training, trends,
 )
 from reelhouse.session import fresh_dir, use_utc
 from reelhouse.sources.inputs import read_input, read_inputs
@@ -391,11 +391,9 @@ def user_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.user_rating_dist(Layers(spark, folder).ratings)
 
 
-def latest_user_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rating of each user for each movie (re-ratings replace), kept in a store."""
-    ratings = Layers(spark, folder).raw("ratings")
-    store = incremental.LatestRatingStore(spark, fresh_dir(spark, "latest_ratings"))
-    return store.latest() if store.apply(ratings) else analysis.latest_user_ratings(ratings)
+def latest_user_ratings(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Current rating of each user for each movie (re-ratings replace), kept in a stored table."""
+    return incremental.keep_latest_ratings(warehouse or new_warehouse(spark), Layers(spark, folder).raw("ratings"))
 
 
 def genre_rating_dist(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,6 +450,47 @@ def duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicate_movies(layers.movies, layers.links, layers.ratings, layers.tags)
 
 
+# Recommendations, suggestions and their inputs
+
+
+def movie_recommendations(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per user, the ten unrated catalog movies with the highest predicted ratings."""
+    layers = Layers(spark, folder)
+    return recommendations.movie_recommendations(layers.raw("ratings"), layers.movies, warehouse or new_warehouse(spark))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog movie, the ten others whose raters overlap most with its own."""
+    layers = Layers(spark, folder)
+    return affinity.similar_movies(layers.ratings, layers.movies)
+
+
+def tag_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags to suggest to someone who has entered others, from sets that many movies have."""
+    return affinity.tag_suggestions(Layers(spark, folder).tags)
+
+
+def coordinated_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who rate the same movies alike on the same days, with their groups."""
+    return coordination.coordinated_raters(quality.split_ratings(Layers(spark, folder).raw("ratings"))[0])
+
+
+def genre_audience_overlap(
+    spark: SparkSession, folder: str, from_year: int = 2013, to_year: int = 2022, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Per two genres, estimates of their audiences and of the users they share, over a span of years."""
+    layers = Layers(spark, folder)
+    stored = audiences.store_genre_audiences(warehouse or new_warehouse(spark), layers.ratings, layers.movies)
+    return audiences.genre_audience_overlap(stored, from_year, to_year)
+
+
+def rating_training_set(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every usable rating with what was known about its user and movie before, as a stored table."""
+    layers = Layers(spark, folder)
+    rows = training.rating_training_set(quality.split_ratings(layers.raw("ratings"))[0], quality.split_tags(layers.raw("tags"))[0])
+    return training.store_training_set(warehouse or new_warehouse(spark), rows)
+
+
 # Approximate dashboard figures
 
 
@@ -500,6 +539,11 @@ def user_erasure(
     return erasure.erase_users(warehouse, users)
 
 
+def merge_duplicate_movies(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The warehouse with duplicate movies counted as one film, stored beside the unmerged one; changed rows per table."""
+    return duplicates.merge_in_warehouse(read_inputs(use_utc(spark), folder), warehouse or new_warehouse(spark), new_warehouse(spark, "merged"))
+
+
 def warehouse_dictionary(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every column of every stored table with type and comments, after a refresh from the inputs."""
     warehouse = warehouse or new_warehouse(spark)

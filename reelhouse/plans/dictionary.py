@@ -15,8 +15,7 @@ def warehouse_dictionary(warehouse: Warehouse) -> DataFrame:
     """One row per column of each table of a refreshed warehouse and of its
     raw tables (registered if missing), as the catalog describes them."""
     spark = warehouse.spark
-    for name in RAW_LAYOUTS:
-        register_raw(warehouse, name)
+    register_raw(warehouse, *RAW_LAYOUTS)
     named = [(table, layer, table) for layer, table in TABLES] + [(f"raw_{name}", "ods", name) for name in RAW_LAYOUTS]
     rows = []
     for label, layer, table in named:

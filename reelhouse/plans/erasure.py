@@ -1,9 +1,8 @@
 """Removal of users from a stored warehouse, as if they had never rated or tagged.
 
-All tables are first built anew, without the users, in a folder of their own.
-Only when they are complete does the erasure enter the warehouse's list of
-erasures and the tables take the places of the old ones.  A run stopped
-before that has changed nothing; one stopped after it is completed by the next.
+All tables of all kept versions are first built anew without the users, in
+folders of their own.  One log entry then puts them in place of the old ones.
+A run stopped before that has changed nothing, and is simply repeated.
 """
 
 from __future__ import annotations
@@ -14,90 +13,71 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.plans.refresh import TABLES, layer_builders, replace_layer
-from reelhouse.session import fresh_dir, path_exists, use_utc
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.operators.matching import row_changes
+from reelhouse.plans.refresh import TABLES, reconcile, store_layers
+from reelhouse.session import stored, use_utc
+from reelhouse.sources.warehouse import STANDING, Draft, Stored, Version, Warehouse
 
-#: Tables that hold rows of users besides the layers, with their user column.
-ROW_TABLES = (
-    ("ods", "ratings", "userId"), ("ods", "tags", "userId"),
-    ("dwd", "clean_ratings", "user_id"), ("dwd", "quarantined_ratings", "user_id"),
-    ("dwd", "clean_tags", "user_id"), ("dwd", "quarantined_tags", "user_id"),
-)
+FACTS = ("typed_ratings", "typed_tags")
 CATALOG = ("movie_dimension", "movie_genre_bridge")
+#: Names of the user in typed and in raw rows.
+USER_COLUMNS = ("user_id", "userId")
 
 
 def erase_users(warehouse: Warehouse, users: Sequence[int]) -> DataFrame:
-    """Erase ``users`` and return (table, row_count, new_rows, gone_rows) per layer table.
+    """Erase ``users`` from every version and every standing table; (table, row_count, new_rows, gone_rows) of the served one.
 
     ``new_rows`` are rows that a table holds now and did not before, and
     ``gone_rows`` the reverse; a changed row counts in both.  Rows without a
-    user stay, and users without rows change nothing.  Raw deliveries and
-    quarantine tables lose the users' rows too, where they exist.  Stores kept
-    outside the warehouse, such as incremental ones, are not touched.
+    user stay, and users without rows change nothing.  Raw deliveries,
+    quarantine tables and current ratings lose the users' rows too.
+
+    Folders that held the users' rows and were written through this
+    ``Warehouse`` object are emptied.  ``Warehouse.unused`` lists those of
+    earlier runs, which the owner of the storage removes to complete the
+    erasure.  Stores outside the warehouse keep their rows.
     """
     spark = use_utc(warehouse.spark)
-    finish_erasures(warehouse)
-    staged = fresh_dir(spark, "erasure")
-
-    def stage(layer: str, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{staged}/{layer}/{table}")
-        return spark.read.parquet(f"{staged}/{layer}/{table}")
-
-    for layer, table, column in ROW_TABLES:
-        if path_exists(spark, warehouse.location(layer, table)):
-            stage(layer, table, warehouse.read(layer, table).where(~_is_one_of(column, users)))
-
-    now = {table: warehouse.read("dim", table) for table in CATALOG}
-    build = layer_builders(now, {})
-    for layer, table in TABLES:
-        if layer == "dwd":
-            now[table] = stage(layer, table, warehouse.read(layer, table).where(~_is_one_of("user_id", users)))
-        elif table not in CATALOG:
-            now[table] = stage(layer, table, build[table]())
-
-    changes = [row_changes(table, warehouse.read(layer, table), now[table]) for layer, table in TABLES]
-    report = stage("report", "changes", reduce(DataFrame.union, changes))
-    _log(warehouse, staged, done=False)
-    finish_erasures(warehouse)
+    before, now = warehouse.version(), {}
+    cleaned: dict[str, str] = {}
+    for number, version in {STANDING: warehouse.standing(), **warehouse.versions()}.items():
+        draft = Draft(warehouse, number, version.tables)
+        for name in FACTS if number != STANDING else version.tables:
+            column = next((c for c in USER_COLUMNS if c in version.read(name).columns), None)
+            if column:
+                draft.tables[name] = _without(draft, name, version.tables[name], column, users, cleaned)
+        if number != STANDING and draft.tables != version.tables:
+            # Everything but the catalog and load days follows from the facts.
+            base = {name: draft.read(name) for name in (*FACTS, *CATALOG)}
+            reconcile(draft, store_layers(draft, base))
+        now[number] = draft
+    changes = [_changes(table, before, now[before.number]) for _, table in TABLES]
+    report = stored(reduce(DataFrame.union, changes), "erasure")
+    if cleaned:
+        warehouse.rewrite({number: draft.tables for number, draft in now.items()})
+        for path in warehouse.written.intersection(warehouse.unused()):
+            spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
     return report
 
 
-def finish_erasures(warehouse: Warehouse) -> None:
-    """Put the tables of erasures that are built but not completed in their places."""
-    spark = warehouse.spark
-    if not path_exists(spark, _log_path(warehouse)):
-        return
-    log = spark.read.parquet(_log_path(warehouse)).groupBy("staged").agg(F.max("done").alias("done"))
-    for staged in [row.staged for row in log.where("not done").collect()]:
-        for layer, table, _ in ROW_TABLES:
-            if path_exists(spark, f"{staged}/{layer}/{table}"):
-                warehouse.replace(layer, table, spark.read.parquet(f"{staged}/{layer}/{table}"))
-        for layer, table in TABLES:
-            if table not in CATALOG:
-                replace_layer(warehouse, layer, table, spark.read.parquet(f"{staged}/{layer}/{table}"))
-        _log(warehouse, staged, done=True)
-
-
-def row_changes(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row (table, row_count, new_rows, gone_rows); repeated rows match one to one, NULL equals NULL."""
-    columns = after.columns
-    both = after.withColumn("_side", F.lit(1)).unionByName(before.select(*columns).withColumn("_side", F.lit(-1)))
-    rows = both.groupBy(*columns).agg(F.count_if(F.col("_side") == 1).alias("_now"), F.sum("_side").alias("_more"))
-    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
-    return rows.agg(
-        total(F.col("_now")).alias("row_count"), total(F.greatest("_more", F.lit(0))).alias("new_rows"),
-        total(F.greatest(-F.col("_more"), F.lit(0))).alias("gone_rows"),
-    ).select(F.lit(table).alias("table"), "row_count", "new_rows", "gone_rows")
-
+def _without(draft: Draft, name: str, table: Stored, column: str, users: Sequence[int], cleaned: dict[str, str]) -> Stored:
+    """The table without the users' rows.  Folders that hold none stay, and versions that share a folder share the new one."""
+    parts = []
+    for part in table.parts:
+        rows = draft.warehouse.spark.read.parquet(part)
+        if part not in cleaned and not rows.where(_is_one_of(column, users)).isEmpty():
+            cleaned[part] = draft.write(table.layer, name, rows.where(~_is_one_of(column, users)))
+        parts.append(cleaned.get(part, part))
+    return Stored(table.layer, parts, table.keys, table.comment, table.notes)
 
-def _is_one_of(column: str, users: Sequence[int]) -> Column:
-    return F.coalesce(F.trim(F.col(column).cast("string")).try_cast("bigint").isin(list(users)), F.lit(False))
 
+def _changes(table: str, before: Version, after: Version) -> DataFrame:
+    if table in FACTS:
+        # Rows only go, so their number tells all.
+        left, all_rows = after.read(table).count(), before.read(table).count()
+        return before.warehouse.spark.createDataFrame([(table, left, 0, all_rows - left)], "table string, row_count long, new_rows long, gone_rows long")
+    return row_changes(table, before.read(table), after.read(table))
 
-def _log_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/erasures"
 
-
-def _log(warehouse: Warehouse, staged: str, done: bool) -> None:
-    warehouse.spark.createDataFrame([(staged, done)], "staged string, done boolean").write.mode("append").parquet(_log_path(warehouse))
+def _is_one_of(column: str, users: Sequence[int]) -> Column:
+    return F.coalesce(F.trim(F.col(column).cast("string")).try_cast("bigint").isin(list(users)), F.lit(False))

@@ -25,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import load_day
+from reelhouse.operators.matching import with_keys
 from reelhouse.plans.analysis import latest_rating_per_pair
+from reelhouse.plans.comments import column_comment
 from reelhouse.plans.profiles import user_profile
 from reelhouse.plans.summaries import (
     merge_year_partials, rank_user_years, rating_year_partials, tag_year_partials,
 )
 from reelhouse.session import path_exists, use_utc
 from reelhouse.sources import changelog
+from reelhouse.sources.warehouse import Warehouse
 
 # How each accumulator column merges across deliveries.
 RATING_MERGE = {
@@ -201,46 +204,22 @@ class UserProfileStore(DeliveryStore):
         changelog.compact(self.spark, self._part("profile"), ["user_id"], upto=self.version())
 
 
-class LatestRatingStore(DeliveryStore):
-    """The current rating of each (user, movie), upserted per delivery.
+PAIR = ("user_id", "movie_id")
 
-    Each apply takes the delivery's rows for the pairs it touches together
-    with those pairs' stored rows, keeps the latest per pair and publishes
-    only those pairs.  Replaying a delivery is refused by the delivery log,
-    and would change nothing anyway: keeping the latest is idempotent.
-    """
-
-    PAIR = ["user_id", "movie_id"]
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "user_id")
-
-    def apply(self, ratings: DataFrame, tags: DataFrame | None = None) -> int:
-        applied = self.applied()
-        deliveries = self._new_deliveries(applied, ratings)
-        new_r = self._pending(ratings, applied).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if deliveries.isEmpty():
-                return self.version()
-            old = self.version()
-            new = old + 1
-            rows = new_r.select("user_id", "movie_id", "rating", "rating_time", "loaded_at")
-            if old:
-                stored = changelog.current(self.spark, self._part("latest"), self.PAIR, upto=old, only=rows)
-                if stored is not None:
-                    rows = stored.select(*rows.columns).unionByName(rows)
-            changelog.publish(latest_rating_per_pair(rows), self._part("latest"), new)
-            deliveries.withColumn("version", F.lit(new)).write.mode("append").parquet(self._log)
-            return new
-        finally:
-            new_r.unpersist()
 
-    def latest(self) -> DataFrame:
-        """The current rating of every (user, movie) pair seen so far."""
-        v = self.version()
-        if not v:
-            raise ValueError("no delivery has been applied yet")
-        return changelog.current(self.spark, self._part("latest"), self.PAIR, upto=v)
+def keep_latest_ratings(warehouse: Warehouse, ratings: DataFrame) -> DataFrame:
+    """Merge a delivery into the standing table ``latest_ratings``, and return it.
 
-    def compact(self) -> None:
-        changelog.compact(self.spark, self._part("latest"), self.PAIR, upto=self.version())
+    Only pairs of a user and a movie that the delivery names are compared with
+    their stored rows and replaced.  Keeping the latest row of each is
+    idempotent, so a delivery that comes again changes nothing.
+    """
+    draft = warehouse.standing()
+    rows = ratings.select(*PAIR, "rating", "rating_time", "loaded_at")
+    if "latest_ratings" in draft.tables:
+        draft.upsert("latest_ratings", latest_rating_per_pair(with_keys(draft.read("latest_ratings"), rows, PAIR).union(rows)), PAIR)
+    else:
+        latest = latest_rating_per_pair(rows)
+        draft.replace("dwd", "latest_ratings", latest, "Current rating of each user for each movie", {c: column_comment(c) for c in latest.columns})
+    warehouse.keep(draft)
+    return draft.read("latest_ratings")

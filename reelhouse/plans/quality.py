@@ -66,11 +66,14 @@ def split_tags(tags: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_split(warehouse: Warehouse, feed: str, clean: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Replace the tables ``clean_<feed>`` and ``quarantined_<feed>``; returns the latter, read back."""
-    notes = {name: column_comment(name) for name in clean.columns}
-    warehouse.replace("dwd", f"clean_{feed}", clean, f"Usable {feed}, repeats kept", notes)
-    notes["reason"] = "First rule that the row breaks"
-    return warehouse.replace("dwd", f"quarantined_{feed}", quarantined, f"Unusable {feed}, repeats kept", notes)
+    """Replace the standing tables ``clean_<feed>`` and ``quarantined_<feed>`` together; returns the latter, read back."""
+    notes, draft = {name: column_comment(name) for name in clean.columns}, warehouse.standing()
+    draft.replace("dwd", f"clean_{feed}", clean, f"Usable {feed}, repeats kept", notes)
+    stored = draft.replace(
+        "dwd", f"quarantined_{feed}", quarantined, f"Unusable {feed}, repeats kept", {**notes, "reason": "First rule that the row breaks"}
+    )
+    warehouse.keep(draft)
+    return stored
 
 
 def link_cast_failures(links: DataFrame) -> DataFrame:

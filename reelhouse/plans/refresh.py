@@ -1,21 +1,28 @@
 """Full warehouse refresh: every layer rebuilt from the four inputs.
 
-Tables are built in dependency order and each is replaced in full, then read
-back from storage for the layers above it.  Reading back cuts the lineage
-and lets one stored summary feed several profiles without recomputation.
-A rerun, or a run after a stop at any step, rewrites the same tables.
+Tables are built in dependency order, stored, and read back for the layers
+above them.  Reading back cuts the lineage and lets one stored summary feed
+several profiles without recomputation.  Only when all tables are complete and
+reconcile do they become the next version of the warehouse, so a run that is
+stopped or fails changes nothing that readers see.
+
+The sums behind the summaries are stored too.  They let a later delivery be
+added without reading the history again (``reelhouse.plans.deliveries``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.times import load_day
 from reelhouse.plans import comments, dimensions, facts, profiles, quality, reports, summaries
-from reelhouse.session import shared_root, use_utc
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.session import use_utc
+from reelhouse.sources.warehouse import Draft, Warehouse
 
 # Stored tables in build order: (layer, table).
 TABLES = (
@@ -40,34 +47,36 @@ TABLES = (
 )
 
 
+#: What the summaries are made of, in rows that can be added up over deliveries, with the id that each is about.
+SUMS = {"movie_rating_cells": "movie_id", "movie_tag_cells": "movie_id", "user_rating_sums": "user_id", "user_tag_sums": "user_id"}
+
+
+#: Tables that are written at the same time.
+AT_ONCE = 4
+
+
 class RefreshFailed(RuntimeError):
-    """Raised when the stored layers do not reconcile after a refresh."""
+    """Raised when the stored layers do not reconcile; the refresh is not published then."""
 
 
-def layer_builders(t: dict[str, DataFrame], inputs: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each table from the inputs and from the tables before it, which the caller adds to ``t``."""
-    movie_side: dict[str, DataFrame] = {}
+def sum_builders(ratings: DataFrame, tags: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each of ``SUMS`` from the typed facts of any deliveries."""
+    return {
+        "movie_rating_cells": lambda: summaries.rating_cells(ratings),
+        "movie_tag_cells": lambda: summaries.tag_cells(tags),
+        "user_rating_sums": lambda: summaries.rating_year_partials(ratings, "user_id"),
+        "user_tag_sums": lambda: summaries.tag_year_partials(tags, "user_id"),
+    }
 
-    def movie_layer(name: str) -> DataFrame:
-        # One scan of each fact feeds the movie-year summary and both
-        # distributions: the (movie, year, value) cells are checkpointed to
-        # the shared checkpoint folder and the three tables derived from them.
-        if not movie_side:
-            r_cells = summaries.rating_cells(t["typed_ratings"]).checkpoint()
-            t_cells = summaries.tag_cells(t["typed_tags"]).checkpoint()
-            years, rating_dist, tag_dist = summaries.movie_layers_of_cells(r_cells, t_cells)
-            movie_side.update(movie_year_summary=years, movie_rating_dist=rating_dist, movie_tag_dist=tag_dist)
-        return movie_side[name]
 
+def layer_builders(t: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table above the facts from the tables and sums before it, which the caller adds to ``t``."""
+    movie_layer = lambda place: summaries.movie_layers_of_cells(t["movie_rating_cells"], t["movie_tag_cells"])[place]
     return {
-        "typed_ratings": lambda: facts.typed_ratings(inputs["ratings"]),
-        "typed_tags": lambda: facts.typed_tags(inputs["tags"]),
-        "movie_dimension": lambda: dimensions.movie_dimension(inputs["movies"], inputs["links"]),
-        "movie_genre_bridge": lambda: dimensions.movie_genre_bridge(inputs["movies"]),
-        "movie_year_summary": lambda: movie_layer("movie_year_summary"),
-        "user_year_summary": lambda: summaries.user_year_summary(t["typed_ratings"], t["typed_tags"]),
-        "movie_rating_dist": lambda: movie_layer("movie_rating_dist"),
-        "movie_tag_dist": lambda: movie_layer("movie_tag_dist"),
+        "movie_year_summary": lambda: movie_layer(0),
+        "user_year_summary": lambda: summaries.user_years_of_sums(t["user_rating_sums"], t["user_tag_sums"]),
+        "movie_rating_dist": lambda: movie_layer(1),
+        "movie_tag_dist": lambda: movie_layer(2),
         "user_profile": lambda: profiles.user_profile(t["user_year_summary"]),
         "movie_profile": lambda: profiles.movie_profile(
             t["movie_year_summary"], t["movie_rating_dist"], t["movie_tag_dist"]
@@ -83,39 +92,60 @@ def layer_builders(t: dict[str, DataFrame], inputs: Mapping[str, DataFrame]) ->
     }
 
 
-def replace_layer(warehouse: Warehouse, layer: str, table: str, built: DataFrame) -> DataFrame:
-    """Replace one of ``TABLES`` with its comments; returns it read back."""
-    notes = {name: comments.column_comment(name) for name in built.columns}
-    return warehouse.replace(layer, table, built, comments.TABLES[table], notes)
+def store_layer(draft: Draft, layer: str, table: str, built: DataFrame) -> DataFrame:
+    """Store one of ``TABLES`` in full, with its comments; returns it read back."""
+    return draft.replace(layer, table, built, comments.TABLES[table], {name: comments.column_comment(name) for name in built.columns})
 
 
-def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Rebuild and store every layer; return (table, row_count) per table.
+def side_by_side(store: Callable[[str], DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
+    """``store`` of each name.  Tables of one layer do not need each other, so small jobs need not wait in line."""
+    names = list(names)
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return dict(zip(names, pool.map(store, names)))
 
-    Raises ``RefreshFailed`` (after recording the checks) when rating or tag
-    counts do not reconcile across the stored layers.
-    """
-    use_utc(warehouse.spark)
-    shared_root(warehouse.spark)
-    stored: dict[str, DataFrame] = {}
-    build = layer_builders(stored, inputs)
-    for layer, table in TABLES:
-        stored[table] = replace_layer(warehouse, layer, table, build[table]())
-
-    checks = warehouse.replace(
-        "ads",
-        "refresh_checks",
-        quality.activity_reconciliation(
-            stored["typed_ratings"], stored["typed_tags"], stored["movie_year_summary"],
-            stored["user_year_summary"], stored["user_profile"], stored["movie_profile"], stored["year_profile"],
-        ),
-    )
-    failed = checks.where(~F.col("ok")).select("check").collect()
+
+def store_layers(draft: Draft, base: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store the sums and all tables above the facts and dimensions in ``base``; returns all of them."""
+    tables = dict(base)
+    sums = sum_builders(tables["typed_ratings"], tables["typed_tags"])
+    tables |= side_by_side(lambda name: draft.replace("dws", name, sums[name]()), sums)
+    build = layer_builders(tables)
+    for layer in ("dws", "dwt", "ads"):
+        tables |= side_by_side(lambda name: store_layer(draft, layer, name, build[name]()), [name for l, name in TABLES if l == layer])
+    return tables
+
+
+def reconcile(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
+    """Store the checks of a draft's counts; raises ``RefreshFailed`` if layers differ."""
+    names = ("typed_ratings", "typed_tags", "movie_year_summary", "user_year_summary", "user_profile", "movie_profile", "year_profile")
+    checks = draft.replace("ads", "refresh_checks", quality.activity_reconciliation(*[tables[name] for name in names]))
+    failed = [row["check"] for row in checks.where("not ok").collect()]
     if failed:
-        raise RefreshFailed("layers do not reconcile: " + ", ".join(r.check for r in failed))
+        raise RefreshFailed("layers do not reconcile: " + ", ".join(failed))
 
-    counts = None
-    for _, table in TABLES:
-        one = stored[table].agg(F.lit(table).alias("table"), F.count(F.lit(1)).alias("row_count"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+
+def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Rebuild every layer, publish them as the next version and return (table, row_count) per table."""
+    use_utc(warehouse.spark)
+    draft = Draft(warehouse, 0, {})
+    base = {
+        "typed_ratings": facts.typed_ratings(inputs["ratings"]),
+        "typed_tags": facts.typed_tags(inputs["tags"]),
+        "movie_dimension": dimensions.movie_dimension(inputs["movies"], inputs["links"]),
+        "movie_genre_bridge": dimensions.movie_genre_bridge(inputs["movies"]),
+    }
+    layers = {table: layer for layer, table in TABLES}
+    stored = side_by_side(lambda table: store_layer(draft, layers[table], table, base[table]), base)
+    draft.replace("ods", "deliveries", delivered_days(inputs["ratings"], inputs["tags"]))
+    stored = store_layers(draft, stored)
+    reconcile(draft, stored)
+    warehouse.publish(draft)
+    return reduce(DataFrame.union, [stored[table].agg(F.lit(table).alias("table"), F.count("*").alias("row_count")) for _, table in TABLES])
+
+
+def delivered_days(*feeds: DataFrame) -> DataFrame:
+    """(delivery, rows) for each UTC load day; empty if the rows do not say when they were loaded."""
+    days = [feed.select(load_day("loaded_at").alias("delivery")) for feed in feeds if "loaded_at" in feed.columns]
+    if not days:
+        return feeds[0].sparkSession.createDataFrame([], "delivery date, rows long")
+    return reduce(DataFrame.unionByName, days).groupBy("delivery").agg(F.count("*").alias("rows"))

@@ -87,6 +87,18 @@ def rank_user_years(user_years: DataFrame) -> DataFrame:
     return ranked.select("last_i_year", "year", "user_id", *SUMMARY_MEASURES)
 
 
+def user_years_of_sums(rating_sums: DataFrame, tag_sums: DataFrame) -> DataFrame:
+    """``user_year_summary`` from the year partials of any number of deliveries, which are added up."""
+    r = rating_sums.groupBy("year", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("ratings_cnt", "rated_cnt", "ratings_units")],
+        F.min("min_rating_time").alias("min_rating_time"), F.max("max_rating_time").alias("max_rating_time"),
+    )
+    t = tag_sums.groupBy("year", "user_id").agg(
+        F.sum("tags_cnt").alias("tags_cnt"), F.min("min_tag_time").alias("min_tag_time"), F.max("max_tag_time").alias("max_tag_time")
+    )
+    return rank_user_years(merge_year_partials(r, t, "user_id"))
+
+
 def user_year_summary(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Per user and active year, with the year's recency rank for that user."""
     return rank_user_years(entity_year_summary(ratings, tags, "user_id"))

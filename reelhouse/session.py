@@ -120,3 +120,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]
     if not path_exists(spark, folder):
         return []
     return sorted(r[0] for r in spark.read.parquet(folder).select(column).distinct().collect())
+
+
+def folders_in(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a folder's sub-folders, none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f"{folder}/{status.getPath().getName()}" for status in files.listStatus(path) if status.isDirectory()) if files.exists(path) else []

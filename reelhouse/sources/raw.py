@@ -26,15 +26,20 @@ RAW_COMMENTS = {
     "movies": "movie catalog as delivered",
     "links": "external movie ids as delivered",
 }
-# Free-text files may hold line breaks inside quoted fields; they are read
-# file by file, the numeric feeds stay splittable.
-MULTILINE = {"ratings": False, "tags": True, "movies": True, "links": False}
+#: Feeds whose quoted texts may hold line breaks.
+FREE_TEXT = ("tags", "movies")
 
 
 def raw_schema(name: str) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in RAW_LAYOUTS[name]])
 
 
+def has_broken_lines(spark, path: str, escape: str = '"') -> bool:
+    """Whether any quoted field of a delivery goes on after a line break, which leaves a line with an odd number of quotes."""
+    lines = spark.read.text(path).select(F.regexp_replace("value", r"\\.", "").alias("value") if escape == "\\" else "value")
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_delivery(
     spark, path: str, name: str, escape: str = '"', multiline: bool | None = None
 ) -> DataFrame:
@@ -43,10 +48,12 @@ def read_delivery(
     ``escape`` is the character that escapes a quote inside a quoted field:
     '"' for doubled quotes (the default), or '\\\\' for backslash escapes.
     ``multiline`` allows line breaks inside quoted fields; such files cannot
-    be split, so each is read by one task.  It defaults to on for the
-    free-text feeds and off for the numeric ones.  Empty fields, quoted or
-    not, read as NULL.
+    be split, so each is read by one task.  By default the free-text feeds are
+    searched for such line breaks first, and split if they have none.  Empty
+    fields, quoted or not, read as NULL.
     """
+    if multiline is None:
+        multiline = name in FREE_TEXT and has_broken_lines(spark, path, escape)
     df = spark.read.csv(
         path,
         schema=raw_schema(name),
@@ -55,7 +62,7 @@ def read_delivery(
         sep=",",
         quote='"',
         escape=escape,
-        multiLine=MULTILINE[name] if multiline is None else multiline,
+        multiLine=multiline,
         mode="PERMISSIVE",
         encoding="UTF-8",
         ignoreLeadingWhiteSpace=False,
@@ -64,9 +71,14 @@ def read_delivery(
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_LAYOUTS[name]])
 
 
-def register_raw(warehouse: Warehouse, name: str) -> None:
-    """Register the raw table ``name`` with its comments, if missing."""
-    warehouse.register_table("ods", name, raw_schema(name), RAW_COMMENTS[name], RAW_LAYOUTS[name])
+def register_raw(warehouse: Warehouse, *names: str) -> None:
+    """Make the raw tables ``names``, empty and with their comments, if missing."""
+    draft = warehouse.standing()
+    missing = [name for name in names if name not in draft.tables]
+    for name in missing:
+        draft.replace("ods", name, warehouse.spark.createDataFrame([], raw_schema(name)), RAW_COMMENTS[name], RAW_LAYOUTS[name])
+    if missing:
+        warehouse.keep(draft)
 
 
 def load_raw(
@@ -77,5 +89,5 @@ def load_raw(
     if name not in RAW_LAYOUTS:
         raise ValueError(f"unknown raw feed {name!r}")
     register_raw(warehouse, name)
-    warehouse.append("ods", name, read_delivery(warehouse.spark, path, name, escape, multiline))
+    warehouse.append(name, read_delivery(warehouse.spark, path, name, escape, multiline))
     return warehouse.read("ods", name)

@@ -71,3 +71,16 @@ def test_top_tags_counts_and_membership(spark, data_root, folder):
         assert abs(uses - usage[tag]) <= 0.001 * n
     hundredth = sorted(usage.values(), reverse=True)[min(100, len(usage)) - 1]
     assert all(tag in est for tag, uses in usage.items() if uses > hundredth + 0.002 * n)
+
+
+@pytest.mark.parametrize("years", [(2013, 2022), (2001, 2001)])
+def test_genre_audiences_within_two_percent(spark, sf001, years):
+    rated = jobs.Layers(spark, sf001).ratings.where(f"user_id is not null and year(timestamp_seconds(rating_time)) between {years[0]} and {years[1]}")
+    exact = {}
+    for row in rated.join(jobs.movie_genre_bridge(spark, sf001), "movie_id").select("genre", "user_id").distinct().collect():
+        exact.setdefault(row.genre, set()).add(row.user_id)
+    found = {(r.genre_a, r.genre_b): r for r in jobs.genre_audience_overlap(spark, sf001, *years).collect()}
+    assert set(found) == {(a, b) for a in exact for b in exact if a < b}
+    for (a, b), r in found.items():
+        assert abs(r.audience_a_est - len(exact[a])) <= 0.02 * len(exact[a]) and abs(r.audience_b_est - len(exact[b])) <= 0.02 * len(exact[b])
+        assert abs(r.shared_est - len(exact[a] & exact[b])) <= 0.02 * len(exact[a] | exact[b])

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelhouse import jobs
 from reelhouse.plans import summaries
 from reelhouse.plans.analysis import latest_user_ratings
-from reelhouse.plans.incremental import DeliveryChanged, LatestRatingStore, MovieYearStore, UserProfileStore
+from reelhouse.plans.incremental import DeliveryChanged, MovieYearStore, UserProfileStore, keep_latest_ratings
 from reelhouse.plans.profiles import user_profile
 from reelhouse.plans.refresh import refresh_warehouse
 from reelhouse.sources.inputs import INPUT_SCHEMAS
-from reelhouse.sources.raw import load_raw, read_delivery
+from reelhouse.sources.raw import has_broken_lines, load_raw, read_delivery
 from reelhouse.sources.warehouse import Warehouse
 from reelhouse.streaming import aggregates, ingest
 
@@ -51,6 +51,15 @@ def test_raw_tags_keep_quotes_commas_and_text(spark):
     ]
 
 
+def test_only_files_with_broken_lines_are_read_whole(spark):
+    root = _scratch()
+    plain = _write(f"{root}/plain.csv", 'userId,movieId,tag,timestamp\n1,2,"a ""b"", c",3\n')
+    broken = _write(f"{root}/broken.csv", 'userId,movieId,tag,timestamp\n1,2,"two\nlines",3\n')
+    slashes = _write(f"{root}/slashes.csv", 'userId,movieId,tag,timestamp\n1,2,"a \\"b",3\n')
+    assert [has_broken_lines(spark, path) for path in (plain, broken, slashes)] == [False, True, True]
+    assert not has_broken_lines(spark, slashes, escape="\\")
+
+
 def test_raw_backslash_escapes(spark):
     root = _scratch()
     path = _write(f"{root}/tags.csv", 'userId,movieId,tag,timestamp\n"1","2","say \\"hi\\", ok","3"\n')
@@ -73,7 +82,7 @@ def test_raw_loads_append_and_register(spark):
 
 def test_typed_facts_from_raw_text(spark):
     raw = spark.createDataFrame(
-        [(" 7 ", "x", "4.5", "100"), ("8", "9", "bad", None)], "userId string, movieId string, rating string, times string"
+        [(" 7 ", "x", "\t4.5\n", "100"), ("8", "9", "bad", None)], "userId string, movieId string, rating string, times string"
     )
     rows = [tuple(r) for r in jobs.facts.typed_ratings(raw).collect()]
     assert rows == [(7, None, 4.5, 100), (8, 9, None, None)]
@@ -214,19 +223,16 @@ def test_refresh_of_empty_inputs_gives_commented_tables(spark):
     assert {c.name: c.description for c in columns}["avg_ratings"] == "Mean rating"
 
 
-def test_latest_rating_store_upserts_pairs(spark, data_root):
+def test_latest_ratings_are_upserted_by_pair(spark, data_root):
     ratings = jobs.Layers(spark, f"{data_root}/odd").raw("ratings")
-    store = LatestRatingStore(spark, _scratch())
-    # Deliveries are whole UTC load days: hand over the earlier half of the
-    # days first, then everything (the applied days are skipped).
+    warehouse = Warehouse(spark, _scratch(), name="latest_test")
+    # The earlier half of the load days comes first, then everything, twice.
     day = F.to_date("loaded_at")
     cut = ratings.select(day.alias("d")).agg(F.percentile_approx(F.datediff("d", F.lit("1970-01-01")), 0.5)).first()[0]
     early = ratings.where(F.datediff(day, F.lit("1970-01-01")) <= cut)
-    assert store.apply(early) == 1
-    store.compact()
-    assert store.apply(ratings) == 2
-    assert store.apply(ratings) == 2
-    assert _same(store.latest(), latest_user_ratings(ratings))
+    assert _same(keep_latest_ratings(warehouse, early), latest_user_ratings(early))
+    for _ in range(2):
+        assert _same(keep_latest_ratings(warehouse, ratings), latest_user_ratings(ratings))
 
 
 def test_raw_reads_crlf_and_short_rows(spark):

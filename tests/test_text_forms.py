@@ -4,6 +4,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 from reelhouse import jobs
+from reelhouse.functions.text import value_text
 from reelhouse.plans import quality
 from reelhouse.sources.inputs import INPUT_SCHEMAS
 
@@ -51,3 +52,9 @@ def test_genre_list_check_cases(spark):
     )
     got = {r.movie_id: r.problem for r in quality.genre_list_check(movies).collect()}
     assert got == {2: "null_genres", 3: "unknown_genre", 4: "marker_not_alone", 5: "repeated_genre", 6: "unknown_genre"}
+
+
+def test_values_are_written_without_exponents(spark):
+    values = [4.0, 2.25, 0.0001, -0.00012, 1e7, -12345678.5, 1.5e22, float("nan")]
+    found = spark.createDataFrame([(v,) for v in values], "v double").select(value_text("v")).collect()
+    assert [r[0] for r in found] == ["4.0", "2.25", "0.0001", "-0.00012", "10000000.0", "-12345678.5", "15000000000000000000000.0", "NaN"]
