@@ -21,7 +21,7 @@ from reelhouse.operators.matching import row_changes, with_keys
 from reelhouse.plans import facts
 from reelhouse.plans.incremental import DeliveryChanged
 from reelhouse.plans.refresh import (
-    SUMS, TABLES, delivered_days, layer_builders, reconcile, refresh_warehouse, side_by_side, store_layer, sum_builders,
+    SUMS, TABLES, delivered_days, layer_builders, reconcile, refresh_warehouse, side_by_side, store_layer, sum_builders, version_changes,
 )
 from reelhouse.session import fresh_dir, stored, use_utc
 from reelhouse.sources.warehouse import Draft, Warehouse
@@ -111,8 +111,7 @@ def compare_with_refresh(warehouse: Warehouse, inputs: Mapping[str, DataFrame])
     """Refresh a second warehouse from ``inputs``; raises ``RefreshDiffers`` if a served table holds other rows."""
     fresh = Warehouse(warehouse.spark, fresh_dir(warehouse.spark, "comparison"), f"{warehouse.name}_comparison")
     refresh_warehouse(inputs, fresh)
-    mine, theirs = warehouse.version(), fresh.version()
-    changes = [row_changes(table, theirs.read(table), mine.read(table)).first() for _, table in TABLES]
-    differing = [f"{r.table} ({r.new_rows} more, {r.gone_rows} missing)" for r in changes if r.new_rows or r.gone_rows]
+    changes = version_changes(fresh.version(), warehouse.version()).where("new_rows > 0 or gone_rows > 0")
+    differing = [f"{r.table} ({r.new_rows} more, {r.gone_rows} missing)" for r in changes.collect()]
     if differing:
         raise RefreshDiffers("not as after a full refresh: " + ", ".join(differing))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normal_tag
 from reelhouse.operators.components import components
-from reelhouse.operators.matching import row_changes
 from reelhouse.plans.dimensions import movie_dimension
-from reelhouse.plans.refresh import TABLES, refresh_warehouse
+from reelhouse.plans.refresh import refresh_warehouse, version_changes
 from reelhouse.sources.warehouse import Warehouse
 
 
@@ -71,5 +69,4 @@ def merge_in_warehouse(inputs: Mapping[str, DataFrame], plain: Warehouse, merged
     merged.keep(kept)
     refresh_warehouse(inputs, plain)
     refresh_warehouse(merged_inputs(inputs, groups), merged)
-    before, after = plain.version(), merged.version()
-    return reduce(DataFrame.union, [row_changes(table, before.read(table), after.read(table)) for _, table in TABLES])
+    return version_changes(plain.version(), merged.version())

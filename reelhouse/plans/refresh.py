@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import load_day
+from reelhouse.operators.matching import row_changes
 from reelhouse.plans import comments, dimensions, facts, profiles, quality, reports, summaries
 from reelhouse.session import use_utc
-from reelhouse.sources.warehouse import Draft, Warehouse
+from reelhouse.sources.warehouse import Draft, Version, Warehouse
 
 # Stored tables in build order: (layer, table).
 TABLES = (
@@ -143,6 +144,11 @@ def refresh_warehouse(inputs: Mapping[str, DataFrame], warehouse: Warehouse) ->
     return reduce(DataFrame.union, [stored[table].agg(F.lit(table).alias("table"), F.count("*").alias("row_count")) for _, table in TABLES])
 
 
+def version_changes(before: Version, after: Version) -> DataFrame:
+    """``row_changes`` of every one of ``TABLES`` between two versions."""
+    return reduce(DataFrame.union, [row_changes(table, before.read(table), after.read(table)) for _, table in TABLES])
+
+
 def delivered_days(*feeds: DataFrame) -> DataFrame:
     """(delivery, rows) for each UTC load day; empty if the rows do not say when they were loaded."""
     days = [feed.select(load_day("loaded_at").alias("delivery")) for feed in feeds if "loaded_at" in feed.columns]
