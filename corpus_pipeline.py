@@ -29,8 +29,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, table(spark, folder, "benchmark"))
+    """Documents that hold no benchmark item of five words or more; shorter ones turn up by chance."""
+    found = leaks.find_leaks(docs, table(spark, folder, "benchmark"), least=5)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
