@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +76,18 @@ def units_of(text: str) -> list[tuple[int, int, str, list[int]]]:
     return units
 
 
+def kinds_under(known: list[tuple[int, int, int]], units: list[tuple[int, int, str, list[int]]]) -> list[int | None]:
+    """For each unit the first kind of which a known span overlaps it."""
+    kinds: list[int | None] = [None] * len(units)
+    for kind in range(len(KINDS)):
+        # Spans of a kind do not overlap each other, so starts and ends are both in order.
+        starts, ends = [s for k, s, _ in known if k == kind], [e for k, _, e in known if k == kind]
+        for i, (start, end, _, _) in enumerate(units if starts else ()):
+            if kinds[i] is None and bisect_left(starts, end) > bisect_right(ends, start):
+                kinds[i] = kind
+    return kinds
+
+
 class SkipChainField:
     """Potentials of single units, of neighbours and of units that hold the same."""
 
@@ -130,7 +143,7 @@ class SkipChainField:
     def spans(self, text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
         """(kind, start, end) of what the patterns find, and of what the field adds outside of it."""
         known, units = known_spans(text), units_of(text)
-        free = [not any(s < u[1] and u[0] < e for _, s, e in known) for u in units]
+        free = [kind is None for kind in kinds_under(known, units)]
         if not any(free):
             return known, []
         added = []
@@ -157,8 +170,8 @@ def _pair_potentials(rows: pd.DataFrame, keys: list[str], equal: float) -> np.nd
     return np.log(share / np.outer(share.sum(axis=1), share.sum(axis=0)))
 
 
-def learn_field(docs: DataFrame, sample: int = 20_000) -> SkipChainField:
-    """The field, fitted on about ``sample`` documents drawn by a hash of their text.
+def learn_field(docs: DataFrame, sample: int = 20_000, most: int = 200) -> SkipChainField:
+    """The field, fitted on at most about ``sample`` different texts drawn by a hash, and ``most`` units in a row of each.
 
     Units have the kind that the patterns find.  One that they miss has the
     kind of a found one in its document that holds the same, if there is any.
@@ -172,13 +185,14 @@ def learn_field(docs: DataFrame, sample: int = 20_000) -> SkipChainField:
             for text in batch["text"]:
                 known, doc = known_spans(text), zlib.crc32(text.encode("utf-8", "replace"))
                 units = units_of(text)
-                kinds = [next((k for k, s, e in known if s < end and start < e), None) for start, end, _, _ in units]
+                kinds = kinds_under(known, units)
                 same = {unit[2]: kind for unit, kind in zip(units, kinds) if kind is not None}
-                for place, ((_, _, holds, features), kind) in enumerate(zip(units, kinds)):
+                first = doc % max(1, len(units) - most + 1)
+                for place, ((_, _, holds, features), kind) in enumerate(zip(units[first:first + most], kinds[first:first + most])):
                     rows.append((doc, place, holds, features, same.get(holds, len(KINDS)) if kind is None else kind))
             yield pd.DataFrame(rows, columns=["doc", "place", "holds", "features", "label"])
 
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     return SkipChainField.learn(drawn.mapInPandas(label, "doc long, place int, holds string, features array<int>, label int").toArrow().to_pandas())
 
 
