@@ -3,7 +3,7 @@
 Balanced label propagation: documents start in shards by a hash of their id,
 then move, turn by turn, to the shard where most documents linked to them are,
 as far as that shard has room.  A last step evens the counts out exactly,
-moving documents without links first.
+moving documents without links first, then whole groups, the smallest first.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import table
-from reelhouse.llm.numbering import numbered
+from reelhouse.llm.numbering import PIECE, numbered
 from reelhouse.session import stored
 
 #: Share by which a shard may exceed its size between turns, and most turns.
@@ -32,21 +32,24 @@ def balanced_shards(docs: DataFrame, links: list[str], shards: int = 16) -> Data
     state = docs.withColumn("_group", F.xxhash64(*links, alone)).withColumn("_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(shards)).cast("int"))
     state = stored(state, "shards")
     rows = state.count()
-    for _ in range(TURNS):
-        state, moved = _turn(state, rows / shards)
+    for turn in range(TURNS):
+        state, moved = _turn(state, rows / shards, turn)
         if not moved:
             break
     even = stored(_even_out(state, rows, shards).drop("_group").withColumnRenamed("_shard", "shard"), "shards")
     return numbered(even, "shard", "slot")
 
 
-def _turn(state: DataFrame, fair: float) -> tuple[DataFrame, int]:
+def _turn(state: DataFrame, fair: float, turn: int) -> tuple[DataFrame, int]:
     """One move of documents to the shard where most of their group is, and how many moved."""
     held = state.groupBy("_group", "_shard").agg(F.count("*").alias("_n"))
     sizes = {row["_shard"]: row["_n"] for row in held.groupBy("_shard").agg(F.sum("_n").alias("_n")).collect()}
-    # Groups avoid shards that are full; equal choices are spread by a hash.
+    # Groups avoid shards that are full, and meet in another one if all of theirs are; equal choices are spread by a hash.
+    free = [s for s, n in sizes.items() if n <= fair]
     open_to = ~F.col("_shard").isin([s for s, n in sizes.items() if n > fair * (1 + SLACK)])
-    wishes = held.groupBy("_group").agg(F.max_by("_shard", F.struct(open_to, "_n", F.xxhash64("_group", "_shard"))).alias("_goal"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")).where("_most < _all")
+    other = F.array(*map(F.lit, free))[F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(max(1, len(free)))).cast("int")] if free else F.lit(None)
+    goal = F.coalesce(F.when(~F.bool_or(open_to), other), F.max_by("_shard", F.struct(open_to, "_n", F.xxhash64("_group", "_shard"))))
+    wishes = held.groupBy("_group").agg(goal.alias("_goal"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")).where("_most < _all")
     wishes = stored(wishes, "wishes")
     away = held.join(wishes, "_group").where("_shard <> _goal")
     flows = away.groupBy("_goal", "_shard").agg(F.sum("_n").alias("n")).collect()
@@ -61,8 +64,8 @@ def _turn(state: DataFrame, fair: float) -> tuple[DataFrame, int]:
     if not any(room.values()):
         return state, 0
     share = F.create_map(*[F.lit(float(x)) if i % 2 else F.lit(x) for s in enter for i, x in enumerate((s, room[s] / enter[s]))])[F.col("_goal")]
-    # Whole groups are let in by one draw; a group beyond a shard's size fills it row by row.
-    draw = F.pmod(F.xxhash64(F.col("_group"), F.when(F.col("_all") > fair, F.xxhash64(*state.columns))), F.lit(1_000_000)) / 1_000_000
+    # Whole groups are let in by one draw, a new one each turn; a group beyond a shard's size fills it row by row.
+    draw = F.pmod(F.xxhash64(F.lit(turn), F.col("_group"), F.when(F.col("_all") > fair, F.xxhash64(*state.columns))), F.lit(1_000_000)) / 1_000_000
     goes = (F.col("_goal") != F.col("_shard")) & (draw < share)
     columns = state.columns
     after = state.join(wishes, "_group", "left").withColumn("_goes", F.coalesce(goes, F.lit(False)))
@@ -71,10 +74,15 @@ def _turn(state: DataFrame, fair: float) -> tuple[DataFrame, int]:
 
 
 def _even_out(state: DataFrame, rows: int, shards: int) -> DataFrame:
-    """Moves the rows above each shard's exact size to the shards below theirs."""
+    """Moves the rows above each shard's exact size to the shards below theirs.
+
+    Groups leave whole, but for the last one of a shard and the last one that fits into another.
+    """
     columns = state.columns
-    groups = state.groupBy("_group").agg((F.count("*") > 1).cast("int").alias("_linked"))
-    placed = stored(numbered(stored(state.join(groups, "_group"), "shards"), "_shard", "_place", "_linked"), "shards")
+    groups = state.groupBy("_group").agg(F.count("*").alias("_n"))
+    large = F.when(F.col("_n") > PIECE, F.xxhash64(*columns))
+    ordered = state.join(groups, "_group").select(*columns, F.ceil(F.log2("_n")).cast("int").alias("_class"), F.coalesce(large, "_group").alias("_together"))
+    placed = stored(numbered(stored(ordered, "shards"), "_shard", "_place", "_class", "_together"), "shards")
     sizes = {row["_shard"]: row["count"] for row in placed.groupBy("_shard").count().collect()}
     fair = {s: rows // shards + (s < rows % shards) for s in range(shards)}
     start, over, gaps = 0, [], []
