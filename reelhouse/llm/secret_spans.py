@@ -30,6 +30,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = [("[0-9]*", 10, 1.73), ("[0-9a-f]*|[0-9A-F]*", 16, 1.73), ("[a-z]*|[A-Z]*", 26, 1.73), ("[A-Z0-9]*|[a-z0-9]*", 36, 2.4), (".*", 64, 3.1)]
 #: Largest score of the runs and correlation tests, in standard deviations.
 ORDERED = 3.3
+#: Values of an array that are taken together in a running sum.
+PIECE = 256
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,6 +39,26 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(values: Column, first: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The states that ``add(state, value)`` goes through from ``first`` on, one for each value.
+
+    Appending to an array copies it, so states are gathered in pieces and the
+    time grows with the number of values, not with its square.
+    """
+    last = lambda states: F.element_at(states, -1)
+
+    def piece(done: Column, part: Column) -> Column:
+        states = F.aggregate(part, F.array(last(last(done))), lambda states, value: F.array_append(states, add(last(states), value)))
+        return F.array_append(done, states)
+
+    def states(values: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.size(values), F.lit(PIECE)), lambda at: F.slice(values, at + 1, PIECE))
+        # Each piece begins with the last state of the one before.
+        return F.flatten(F.transform(F.aggregate(parts, F.array(F.array(first)), piece), lambda part: F.slice(part, 2, PIECE)))
+
+    return let(values, states)
+
+
 def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Array of (start, end, kind, found) of a pattern's matches, in characters, the end exclusive.
 
@@ -48,16 +70,37 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), found.alias("found"),
         (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found).alias("part"),
     )
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,kind:string,found:string>>)").alias("spans"))
+    span = lambda start, end, found: F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), found.alias("found"))
 
     def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["found"].alias("found"))
-        kept = F.when(F.length(part["part"]) >= least, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(F.coalesce(end, state["at"]).alias("at"), kept.alias("spans"))
+        start = state["span"]["end"] + part["gap"]
+        enough = F.coalesce(F.length(part["part"]) >= least, F.lit(False))
+        return F.struct(span(start, start + F.coalesce(F.length(part["found"]), F.lit(0)), part["found"]).alias("span"), enough.alias("enough"))
+
+    first = F.struct(span(F.lit(0), F.lit(0), F.lit("")).alias("span"), F.lit(False).alias("enough"))
+    matches = F.transform(F.filter(running(parts, first, add), lambda m: m["enough"]), lambda m: m["span"])
+    return F.when(text.rlike(pattern), matches).otherwise(F.expr("cast(array() as array<struct<start:int,end:int,kind:string,found:string>>)"))
+
+
+def apart(added: Column, known: Column) -> Column:
+    """Those of the ``added`` spans, which never overlap each other, that overlap none of the ``known`` ones."""
+    mark = lambda spans, new: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), F.lit(new).alias("new")))
+    state = lambda span, before, reach: F.struct(span.alias("span"), before.alias("before"), reach.alias("reach"))
+
+    def add(last: Column, span: Column) -> Column:
+        return state(span, last["reach"], F.when(span["new"], last["reach"]).otherwise(F.greatest(last["reach"], span["end"])))
+
+    def free(states: Column) -> Column:
+        # By start, a known span that begins inside an added one comes right after it.
+        follow = F.slice(states, 2, F.size(states))
+        marked = F.zip_with(states, follow, lambda s, n: F.struct(
+            s["span"].alias("span"), (s["span"]["new"] & (s["before"] <= s["span"]["start"]) & F.coalesce(n["span"]["start"] >= s["span"]["end"], F.lit(True))).alias("free"),
+        ))
+        return F.transform(F.filter(marked, lambda m: m["free"]), lambda m: F.struct(m["span"]["start"].alias("start"), m["span"]["end"].alias("end"), m["span"]["kind"].alias("kind")))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, add)["spans"]).otherwise(empty["spans"])
+    first = state(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"), F.lit(False).alias("new")), F.lit(0), F.lit(0))
+    ordered = F.sort_array(F.concat(mark(added, True), mark(known, False)))
+    return F.when(F.size(added) > 0, let(running(ordered, first, add), free)).otherwise(F.expr("cast(array() as array<struct<start:int,end:int,kind:string>>)"))
 
 
 def text_odds(word: Column) -> Column:
@@ -117,9 +160,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     least = rule.where(F.pow(F.lit(10.0), -F.col("odds") / 10) <= false_share * F.col("above") / F.col("all")).groupBy("class").agg(F.min("odds").alias("least"))
     limits = {row["class"]: row["least"] for row in least.collect()}
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.expr("cast(map() as map<int,int>)")
-    apart = lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-    random = F.filter("tested", lambda t: F.coalesce(t["odds"] >= limit[t["class"]], F.lit(False)) & apart(t))
-    added = F.transform(random, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["kind"].alias("kind")))
+    random = F.filter("tested", lambda t: F.coalesce(t["odds"] >= limit[t["class"]], F.lit(False)))
+    added = apart(random, F.col("known"))
     return found.select("doc_id", F.concat("known", added).alias("secrets"))
 
 
