@@ -25,8 +25,8 @@ from reelhouse.session import stored
 #: of similarity 0.8 with probability 0.000003.
 FUNCTIONS, BAND = 80, 5
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
-#: Most documents that are compared with each other in one piece of work.
-BLOCK = 256
+#: Most documents that are compared with each other in one piece of work, and about the most shingles they may have together.
+BLOCK, SHINGLES = 256, 1 << 21
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -74,15 +74,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             })
 
     signed = stored(docs.mapInPandas(signatures, "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures")
-    classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    members = stored(classes.select("digest", "doc_id", F.explode("keys").alias("bucket")), "bands")
+    classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+    members = stored(classes.select("digest", "doc_id", "n_shingles", F.explode("keys").alias("bucket")), "bands")
     buckets = _distinct_buckets(members)
     members = stored(members.join(buckets, "bucket"), "buckets")
 
     sets = _shingle_sets(docs, members.select("doc_id", "digest").distinct(), shingle)
-    part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("size") / BLOCK))
-    links = stored(_links(members.select("digest", F.xxhash64("bucket", part).alias("block")), sets, percent), "links")
-    large = members.where(F.col("size") > BLOCK)
+    part = F.pmod(F.xxhash64("digest"), "parts")
+    links = stored(_links(members.select("digest", "n_shingles", F.xxhash64("bucket", part).alias("block")), sets, percent), "links")
+    large = members.where("parts > 1")
     if not large.isEmpty():
         links = links.union(_links(_blocks_of_rest(large, components(links)), sets, percent))
 
@@ -105,9 +105,13 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """(bucket, size) of the keys that several sets share; of keys with the same members, one."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("who"))
-    return sizes.where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
+    """(bucket, size, parts) of the keys that several sets share; of keys with the same members, one.
+
+    A bucket is compared in so many parts that each is small enough for a task.
+    """
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.least(F.count("*"), F.ceil(F.sum("n_shingles") / SHINGLES)))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), parts.alias("parts"), F.bit_xor(F.xxhash64("digest")).alias("who"))
+    return sizes.where("size > 1").groupBy("size", "parts", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "size", "parts")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -129,7 +133,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
 
 
 def _blocks_of_rest(large: DataFrame, roots: DataFrame) -> DataFrame:
-    """(digest, block) that compare what is not yet linked in buckets of several blocks.
+    """(digest, n_shingles, block) that compare what is not yet linked in buckets of several blocks.
 
     Nearly all members of a large bucket belong to one component by now.
     Any link that is still missing has an end outside it, so only the members
@@ -139,11 +143,11 @@ def _blocks_of_rest(large: DataFrame, roots: DataFrame) -> DataFrame:
     shares = large.groupBy("bucket", "root").agg(F.count("*").alias("share"))
     main = shares.groupBy("bucket").agg(F.max_by("root", F.struct("share", "root")).alias("main"), F.max("share").alias("most"))
     rows = large.join(main, "bucket").where("size > most")
-    blocks, rests = F.ceil(F.col("size") / BLOCK), F.ceil((F.col("size") - F.col("most")) / BLOCK)
+    blocks, rests = F.col("parts"), F.ceil(F.col("parts") * (F.col("size") - F.col("most")) / F.col("size"))
     place = F.xxhash64("digest", F.lit("rest"))
-    all_rows = rows.select("digest", "bucket", F.pmod(place, blocks).alias("part"), F.explode(F.sequence(F.lit(0), rests - 1)).alias("rest"))
-    outside = rows.where("root <> main").select("digest", "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("part"), F.pmod(place, rests).alias("rest"))
-    return all_rows.union(outside).select("digest", F.xxhash64("bucket", "part", "rest").alias("block")).distinct()
+    all_rows = rows.select("digest", "n_shingles", "bucket", F.pmod(place, blocks).alias("part"), F.explode(F.sequence(F.lit(0), rests - 1)).alias("rest"))
+    outside = rows.where("root <> main").select("digest", "n_shingles", "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("part"), F.pmod(place, rests).alias("rest"))
+    return all_rows.union(outside).select("digest", "n_shingles", F.xxhash64("bucket", "part", "rest").alias("block")).distinct()
 
 
 def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +161,8 @@ def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found += [(names[a], names[b]) for a, b in spanning_links(near)]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    bins = max(1, blocks.count() // 2000)
+    rows, shingles = blocks.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    bins = max(1, rows // 2000, shingles // SHINGLES)
     return blocks.join(sets, "digest").groupBy(F.pmod("block", F.lit(bins))).applyInPandas(link, "a binary, b binary")
 
 
