@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from reelhouse import jobs
-from reelhouse.operators import pairs
+from reelhouse.operators import overlaps, pairs
 from reelhouse.plans import affinity, coordination, recommendations
 from reelhouse.plans.recommendations import STARS, PoorPredictions, best_movies, movie_recommendations
 
@@ -41,6 +41,24 @@ def test_tag_suggestions_equal_plain_version(spark, odd):
     assert affinity.tag_suggestions(jobs.Layers(spark, odd).tags.where("false")).collect() == []
 
 
+def test_closest_members_equal_a_full_search(spark, monkeypatch, tmp_path):
+    """Several blocks, and far fewer counts at once than there are pairs."""
+    monkeypatch.setattr(overlaps, "ROWS", 200)
+    monkeypatch.setattr(overlaps, "CELLS", 64)
+    draw = np.random.default_rng(5)
+    rows = {(int(u), int(m)) for u, m in zip(draw.integers(0, 60, 900), draw.geometric(0.05, 900))}
+    raters = defaultdict(set)
+    for user, movie in rows:
+        raters[movie].add(user)
+    want = {}
+    for a in raters:
+        near = [(-len(raters[a] & raters[b]) ** 2 / len(raters[b]), b, len(raters[a] & raters[b])) for b in raters if b != a and len(raters[a] & raters[b]) >= 2]
+        want |= dict.fromkeys((a, b, n) for _, b, n in sorted(near)[:3])
+    spark.createDataFrame(sorted(rows), "user_id long, movie_id long").write.parquet(f"{tmp_path}/rated")
+    found = {tuple(r) for r in overlaps.closest(spark.read.parquet(f"{tmp_path}/rated"), "user_id", "movie_id", 2, 3).collect()}
+    assert want and set(want) <= found and all(len(raters[a] & raters[b]) == n for a, b, n in found)
+
+
 def test_coordinated_groups(spark, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK", 3)
     draw, rows = np.random.default_rng(3), []
