@@ -59,6 +59,14 @@ def test_closest_members_equal_a_full_search(spark, monkeypatch, tmp_path):
     assert want and set(want) <= found and all(len(raters[a] & raters[b]) == n for a, b, n in found)
 
 
+def test_arrays_hold_every_pair_of_a_group_once(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK", 3)
+    rows = [(g, m) for g, size in ((1, 20), (2, 2), (3, 1)) for m in range(size)]
+    found = pairs.larger_within(spark.createDataFrame(rows, "g long, m long"), ["g"], "m").collect()
+    want = [(g, a, b) for g, size in ((1, 20), (2, 2)) for a, b in itertools.combinations(range(size), 2)]
+    assert sorted((r.g, r.low, other) for r in found for other in r.others) == want
+
+
 def test_coordinated_groups(spark, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK", 3)
     draw, rows = np.random.default_rng(3), []
