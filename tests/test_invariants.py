@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.plans import quality, summaries
+from reelhouse.plans import quality, summaries, training
 
 
 def test_reconciliation_all_ok(spark, sf001):
@@ -99,3 +99,12 @@ def test_filters_reach_the_scan(spark, sf001):
     scans = _scans(jobs.user_genre_affinity(spark, sf001))
     ratings_scan = [s for s in scans if "rating_time" in s][0]
     assert "IsNotNull(user_id)" in ratings_scan and "PushedFilters" in ratings_scan
+
+
+def test_training_rows_are_joined_by_stretches_of_time(spark):
+    """Joins by the time of each event would deal all events out once more for each side."""
+    ratings = spark.createDataFrame([(1, 2, 4.0, 100)], "user_id long, movie_id long, rating double, rating_time long")
+    tags = spark.createDataFrame([(1, 2, "noir", 50)], "user_id long, movie_id long, tag string, tag_time long")
+    rows = training.rating_training_set(ratings, tags)
+    joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "time#" in line]
