@@ -119,6 +119,18 @@ def test_best_movies_are_those_of_a_full_search(monkeypatch):
         assert [(round(-s, 9), m) for s, m in zip(mine["predicted_rating"], mine["movie_id"])] == want
 
 
+def test_few_movies_are_compared_with_users_of_small_tastes(monkeypatch):
+    """One user with large tastes does not make the others go through the whole catalog."""
+    monkeypatch.setattr(recommendations, "TILE", 16)
+    draw, looked = np.random.default_rng(2), []
+    movies = pd.DataFrame({"movie_id": range(4000), "bias": draw.normal(size=4000) / 3, "factors": list(draw.normal(size=(4000, 4)))})
+    users = pd.DataFrame({"user_id": range(50), "bias": 0.0, "factors": [np.full(4, 0.02)] * 49 + [np.full(4, 2.0)], "rated": [np.zeros(0, int)] * 50})
+    clip = np.clip
+    monkeypatch.setattr(np, "clip", lambda raw, *ends: looked.append(raw.size) or clip(raw, *ends))
+    assert len(best_movies(users, movies, 1.0, 10)) == 500
+    assert sum(looked) < 50 * 4000 / 4
+
+
 def test_recommendations(spark):
     """Two tastes: users like either the odd or the even movies."""
     rows = [(u, m, 4.5 if (u + m) % 2 else 1.5, (11 * m + u) % 30, None) for u in range(60) for m in range(30) if (u * 5 + m * 3) % 7]
