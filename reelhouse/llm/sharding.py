@@ -8,15 +8,15 @@ moving documents without links first, then whole groups, the smallest first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import table
 from reelhouse.llm.numbering import PIECE, numbered
 from reelhouse.session import stored
 
-#: Share by which a shard may exceed its size between turns, and most turns.
-SLACK, TURNS = 0.05, 10
+#: Share by which a shard may exceed its size between turns, most turns, and parts of a group that no shard can hold.
+SLACK, TURNS, SLICES = 0.05, 10, 1024
 
 
 def balanced_shards(docs: DataFrame, links: list[str], shards: int = 16) -> DataFrame:
@@ -32,45 +32,71 @@ def balanced_shards(docs: DataFrame, links: list[str], shards: int = 16) -> Data
     state = docs.withColumn("_group", F.xxhash64(*links, alone)).withColumn("_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(shards)).cast("int"))
     state = stored(state, "shards")
     rows = state.count()
+    state = stored(_gathered(state, rows / shards), "shards")
+    even = stored(_even_out(state, rows, shards).drop("_group").withColumnRenamed("_shard", "shard"), "shards")
+    return numbered(even, "shard", "slot")
+
+
+def _gathered(state: DataFrame, fair: float) -> DataFrame:
+    """``state`` after all turns, with most groups in one shard.
+
+    The turns only handle how many documents of each torn group are in each
+    shard.  The documents follow at the end, in one step.
+    """
+    columns = state.columns
+    # Groups beyond a shard's size, fewer than there are shards, move in slices.
+    large = [row["_group"] for row in state.groupBy("_group").count().where(F.col("count") > fair).select("_group").collect()]
+    part = F.when(F.col("_group").isin(large), F.pmod(F.xxhash64(*columns), F.lit(SLICES))).otherwise(0).cast("int")
+    state = state.withColumn("_slice", part)
+    sizes = {row["_shard"]: row["count"] for row in state.groupBy("_shard").count().collect()}
+    cells = state.groupBy("_group", "_slice", F.col("_shard").alias("_start")).agg(F.count("*").alias("_n")).withColumn("_shard", F.col("_start"))
+    group = Window.partitionBy("_group")
+    torn = F.min("_shard").over(group) < F.max("_shard").over(group)
+    cells = stored(cells.withColumn("_torn", torn).where("_torn").drop("_torn"), "cells")
     for turn in range(TURNS):
-        state, moved = _turn(state, rows / shards, turn)
+        cells, moved = _turn(cells, sizes, fair, turn)
         if not moved:
             break
-    even = stored(_even_out(state, rows, shards).drop("_group").withColumnRenamed("_shard", "shard"), "shards")
-    return numbered(even, "shard", "slot")
+    moves = cells.where("_shard <> _start").select("_group", "_slice", F.col("_start").alias("_shard"), F.col("_shard").alias("_goal"))
+    placed = state.join(moves, ["_group", "_slice", "_shard"], "left")
+    return placed.withColumn("_shard", F.coalesce("_goal", "_shard")).select(*columns)
 
 
-def _turn(state: DataFrame, fair: float, turn: int) -> tuple[DataFrame, int]:
-    """One move of documents to the shard where most of their group is, and how many moved."""
-    held = state.groupBy("_group", "_shard").agg(F.count("*").alias("_n"))
-    sizes = {row["_shard"]: row["_n"] for row in held.groupBy("_shard").agg(F.sum("_n").alias("_n")).collect()}
+def _turn(cells: DataFrame, sizes: dict[int, int], fair: float, turn: int) -> tuple[DataFrame, int]:
+    """One move of cells to the shard where most of their group is, and how many documents moved; updates ``sizes``."""
     # Groups avoid shards that are full, and meet in another one if all of theirs are; equal choices are spread by a hash.
     free = [s for s, n in sizes.items() if n <= fair]
     open_to = ~F.col("_shard").isin([s for s, n in sizes.items() if n > fair * (1 + SLACK)])
     other = F.array(*map(F.lit, free))[F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(max(1, len(free)))).cast("int")] if free else F.lit(None)
-    goal = F.coalesce(F.when(~F.bool_or(open_to), other), F.max_by("_shard", F.struct(open_to, "_n", F.xxhash64("_group", "_shard"))))
-    wishes = held.groupBy("_group").agg(goal.alias("_goal"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")).where("_most < _all")
-    wishes = stored(wishes, "wishes")
-    away = held.join(wishes, "_group").where("_shard <> _goal")
-    flows = away.groupBy("_goal", "_shard").agg(F.sum("_n").alias("n")).collect()
-    sizes = {row["_shard"]: row["n"] for row in held.groupBy("_shard").agg(F.sum("_n").alias("n")).collect()}
-    if not flows:
-        return state, 0
+    group = Window.partitionBy("_group")
+    best = F.max_by("_shard", F.struct(open_to, "_held", F.xxhash64("_group", "_shard"))).over(group)
+    wishes = cells.withColumn("_held", F.sum("_n").over(Window.partitionBy("_group", "_shard")))
+    wishes = wishes.withColumn("_all", F.sum("_n").over(group)).withColumn("_goal", F.coalesce(F.when(~F.bool_or(open_to).over(group), other), best))
+    # Groups that have met stay where they are.
+    wishes = wishes.withColumn("_goal", F.when(F.col("_held") < F.col("_all"), F.col("_goal")).otherwise(F.col("_shard")))
+    wishes = stored(wishes.drop("_held"), "wishes")
+    flows = _flows(wishes)
     enter, leave = {}, {}
-    for row in flows:
-        enter[row["_goal"]] = enter.get(row["_goal"], 0) + row["n"]
-        leave[row["_shard"]] = leave.get(row["_shard"], 0) + row["n"]
+    for start, goal, n in flows:
+        enter[goal] = enter.get(goal, 0) + n
+        leave[start] = leave.get(start, 0) + n
     room = {s: max(0.0, fair * (1 + SLACK) - sizes.get(s, 0) + leave.get(s, 0)) for s in enter}
     if not any(room.values()):
-        return state, 0
+        return cells, 0
     share = F.create_map(*[F.lit(float(x)) if i % 2 else F.lit(x) for s in enter for i, x in enumerate((s, room[s] / enter[s]))])[F.col("_goal")]
-    # Whole groups are let in by one draw, a new one each turn; a group beyond a shard's size fills it row by row.
-    draw = F.pmod(F.xxhash64(F.lit(turn), F.col("_group"), F.when(F.col("_all") > fair, F.xxhash64(*state.columns))), F.lit(1_000_000)) / 1_000_000
-    goes = (F.col("_goal") != F.col("_shard")) & (draw < share)
-    columns = state.columns
-    after = state.join(wishes, "_group", "left").withColumn("_goes", F.coalesce(goes, F.lit(False)))
-    after = stored(after.withColumn("_shard", F.when(F.col("_goes"), F.col("_goal")).otherwise(F.col("_shard"))).select(*columns, "_goes"), "shards")
-    return after.drop("_goes"), after.where("_goes").count()
+    # Whole groups are let in by one draw, a new one each turn; a group beyond a shard's size fills it slice by slice.
+    draw = F.pmod(F.xxhash64(F.lit(turn), F.col("_group"), F.when(F.col("_all") > fair, F.xxhash64("_slice", "_start"))), F.lit(1_000_000)) / 1_000_000
+    goes = F.coalesce((F.col("_goal") != F.col("_shard")) & (draw < share), F.lit(False))
+    moved = _flows(wishes.where(goes))
+    for start, goal, n in moved:
+        sizes[start] -= n
+        sizes[goal] = sizes.get(goal, 0) + n
+    return wishes.withColumn("_shard", F.when(goes, F.col("_goal")).otherwise(F.col("_shard"))).select(*cells.columns), sum(n for *_, n in moved)
+
+
+def _flows(wishes: DataFrame) -> list[tuple[int, int, int]]:
+    """(shard, goal, documents) for what wants to move."""
+    return [tuple(row) for row in wishes.where("_shard <> _goal").groupBy("_shard", "_goal").agg(F.sum("_n")).collect()]
 
 
 def _even_out(state: DataFrame, rows: int, shards: int) -> DataFrame:
