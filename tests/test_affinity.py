@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from reelhouse import jobs
-from reelhouse.operators import overlaps, pairs
+from reelhouse.operators import itemsets, overlaps, pairs
 from reelhouse.plans import affinity, coordination, recommendations
 from reelhouse.plans.recommendations import STARS, PoorPredictions, best_movies, movie_recommendations
 
@@ -41,6 +41,40 @@ def test_tag_suggestions_equal_plain_version(spark, odd):
     assert affinity.tag_suggestions(jobs.Layers(spark, odd).tags.where("false")).collect() == []
 
 
+def test_tag_suggestions_are_not_shuffled(spark):
+    """Movies with many tags have far more sets in common than there are tags, so only tags may be moved."""
+    rows = [(movie, f"tag {tag}") for movie in range(6) for tag in range(7) if (movie, tag) != (5, 0)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = affinity.tag_suggestions(spark.createDataFrame(rows, "movie_id long, tag string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == sum(size * math.comb(7, size) for size in range(2, 8))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    after_search, search, _ = plan.partition("FlatMapGroupsInArrow")
+    assert search and "Exchange" not in after_search
+
+
+def test_companions_of_sets_in_small_steps(monkeypatch):
+    """Few sets are extended at once, and the baskets of rare sets are moved together."""
+    monkeypatch.setattr(itemsets, "WORDS", 40)
+    draw = np.random.default_rng(2)
+    has = draw.random((900, 9)) < draw.random((900, 1)) * np.linspace(1, 0.5, 9)
+    count = {s: int(has[:, s].all(axis=1).sum()) for size in range(1, 10) for s in itertools.combinations(range(9), size)}
+    want = {}
+    for given, alone in count.items():
+        for other in set(range(9)) - set(given):
+            both = count[tuple(sorted((*given, other)))]
+            want |= {(given, other): (both, alone)} if both >= 20 else {}
+    found = []
+    for rarest in range(9):
+        having = itemsets._words(np.packbits(has[has[:, rarest]].T, axis=1))
+        for batch in itemsets._batches(itemsets._companions(rarest, having, int(has[:, rarest].sum()), 20)):
+            found += [(tuple(sorted(r["given"])), r["other"], r["both"], r["alone"]) for r in batch.to_pylist()]
+    assert len(found) == len(want) > 500 and {(given, other): tuple(counts) for given, other, *counts in found} == want
+
+
 def test_closest_members_equal_a_full_search(spark, monkeypatch, tmp_path):
     """Several blocks, and far fewer counts at once than there are pairs."""
     monkeypatch.setattr(overlaps, "ROWS", 200)
