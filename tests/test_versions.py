@@ -4,7 +4,7 @@ import pytest
 
 from reelhouse import jobs
 from reelhouse.operators.matching import row_changes
-from reelhouse.plans import deliveries, duplicates, erasure
+from reelhouse.plans import deliveries, duplicates, erasure, summaries
 from reelhouse.plans.deliveries import RefreshDiffers, apply_delivery, compare_with_refresh
 from reelhouse.plans.incremental import DeliveryChanged, keep_latest_ratings
 from reelhouse.plans.refresh import TABLES, refresh_warehouse, version_changes
@@ -97,9 +97,15 @@ def test_versions_change_together_and_erasure_reaches_all(spark, inputs, monkeyp
         warehouse.serve(2)
 
 
-def test_duplicate_movies_are_merged(spark, inputs):
+def test_duplicate_movies_are_merged(spark, inputs, monkeypatch):
     plain, merged, other = (jobs.new_warehouse(spark) for _ in range(3))
-    report = {r.table: r for r in duplicates.merge_in_warehouse(inputs, plain, merged).collect()}
+    summed = []
+    with monkeypatch.context() as watch:
+        for name in ("rating_cells", "tag_cells", "rating_year_partials", "tag_year_partials"):
+            watch.setattr(summaries, name, lambda *of, name=name, sums=getattr(summaries, name): summed.append(name) or sums(*of))
+        report = {r.table: r for r in duplicates.merge_in_warehouse(inputs, plain, merged).collect()}
+    # Both warehouses need these sums, but the events are read for them only once.
+    assert sorted(summed) == ["rating_cells", "rating_year_partials", "tag_cells", "tag_year_partials"]
     groups = dict(map(tuple, merged.read("dim", "film_movies").collect()))
     assert groups and report["typed_ratings"].row_count == inputs["ratings"].count()
     rows = {name: [r.asDict() for r in table.collect()] for name, table in inputs.items()}
