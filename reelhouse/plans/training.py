Training rows: all uses of the events share one scan and one exchange

Symptom: rating_training_set read the ratings four times and the tags twice, and dealt out all rating events three times in the same way.
Evidence: With 6.1 million ratings it read 31.1 million rows and shuffled 671 MB. The scans differed only in filters for missing keys, which each join had added to its own side, so Spark took them for different steps.
Fix: Rows without keys are left out once, before the events are dealt out. Ratings and tags that pass the quality rules have all keys, so the result is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1558 -> 1263 s, shuffle 6.26 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.61 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1342 -> 1342 MB; at 6 GB of input CPU 7409 -> 7026 s, shuffle 35.47 -> 24.42 GB, spill 0.00 -> 0.00 GB, read 32.53 -> 21.69 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1682 -> 1682 MB; with hot keys, at 1 GB of input CPU 1340 -> 1421 s, shuffle 5.86 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.65 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1594 -> 1594 MB.

@@ -36,16 +36,21 @@ def rating_training_set(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     ``ratings`` and ``tags`` are usable rows; those that repeat an event count
     once.  Events of the same second do not see each other.  Events are dealt
     out twice, by user and by movie, and all else that moves is summed up.
+
+    Joins drop rows without keys, but only where they stand in the plan.  These
+    rows are left out at once, so that all uses of the events, and all of the
+    tags, are alike and share one scan and one exchange.
     """
     stretch = lambda time: F.floor(F.col(time) / STRETCH).alias("stretch")
     events = ratings.select("user_id", "movie_id", "rating", F.col("rating_time").alias("time"), stretch("rating_time"))
-    events = events.repartition("user_id", "stretch").distinct()
+    events = events.where("user_id is not null and movie_id is not null and stretch is not null").repartition("user_id", "stretch").distinct()
     # Whole half stars keep the sums exact in any order.
     one, halves = F.lit(1).cast("long"), (F.col("rating") * 2).cast("long")
     by_user = {"user_ratings": one, "_user_sum": halves}
     total = lambda sums: [F.sum(value).alias(c) for c, value in sums.items()]
     user = known_before(events, "user_id", events.groupBy("user_id", "stretch").agg(*total(by_user)), by_user)
-    tagged = with_keys(tags, ratings, ["movie_id"]).select("user_id", "movie_id", "tag", F.col("tag_time").alias("time"), stretch("tag_time")).distinct()
+    tagged = with_keys(tags, ratings, ["movie_id"]).select("user_id", "movie_id", "tag", F.col("tag_time").alias("time"), stretch("tag_time"))
+    tagged = tagged.where("movie_id is not null and stretch is not null").distinct()
     tagged = tagged.groupBy("movie_id", "stretch", "time").agg(F.count("*").alias("_tags"), F.min("tag").alias("last_tag"))
     # Ratings and tags of a movie stand in one order of time; tags have no rating.
     rated = F.col("rating").isNotNull().cast("long")

@@ -108,3 +108,15 @@ def test_training_rows_are_joined_by_stretches_of_time(spark):
     rows = training.rating_training_set(ratings, tags)
     joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     assert joins and not [line for line in joins if "time#" in line]
+
+
+def test_training_rows_share_scans(spark, odd):
+    """One scan of the ratings finds the rated movies and one all else; the tags are read once.  The tables have rows without keys and repeated ones."""
+    layers = jobs.Layers(spark, odd)
+    rows = training.rating_training_set(quality.split_ratings(layers.raw("ratings"))[0], quality.split_tags(layers.raw("tags"))[0])
+    events = {(r.user_id, r.movie_id, r.rating, r.rating_time) for r in quality.split_ratings(layers.raw("ratings"))[0].collect()}
+    found = rows.collect()
+    assert len(found) == len(events) and {tuple(r[:4]) for r in found} == events
+    ran = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    scans = [line for line in ran.splitlines() if "FileScan parquet" in line]
+    assert [sum(time in line for line in scans) for time in ("rating_time", "tag_time")] == [2, 1]
