@@ -13,6 +13,14 @@ def test_reconciliation_all_ok(spark, sf001):
     assert all(r.ok for r in rows), rows
 
 
+def test_reconciliation_reads_each_layer_once(spark, sf001):
+    layers = jobs.Layers(spark, sf001)
+    tables = (layers.ratings, layers.tags, layers.movie_years, layers.user_years, layers.user_info, layers.movie_info, layers.year_info)
+    checks = quality.activity_reconciliation(*[spark.createDataFrame([], table.schema) for table in tables])
+    assert checks._jdf.queryExecution().analyzed().collectLeaves().size() == len(tables)
+    assert {(r.expected, r.actual, r.ok) for r in checks.collect()} == {(0, 0, True)}
+
+
 def test_latest_year_counts_are_nested(spark, sf001):
     bad = jobs.user_profile(spark, sf001).where(
         (F.col("user_ratings_cnt_last1year") > F.col("user_ratings_cnt_last3year"))
